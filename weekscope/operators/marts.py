@@ -189,3 +189,19 @@ def field_completeness(sessions: DataFrame, product_daily_df: DataFrame) -> Data
         _completeness(product_daily_df, "products", product_checks))
     pct = F.round(F.try_divide(F.col("unusable_rows") * 100.0, F.col("rows_checked").cast("double")), 1)
     return both.withColumn("unusable_pct", pct).orderBy(F.desc_nulls_last("unusable_pct"), "table_name", "field")
+
+
+def approx_weekly_users(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Weekly dimension rows with HyperLogLog estimates of visitors and new visitors.
+
+    Cheaper than the exact mart when only visitor counts are needed: one aggregation, no per-visitor
+    stage. ``rsd`` is the relative standard deviation of the estimates; sessions stay exact.
+    """
+    week = F.trunc(F.col("session_date"), "week")
+    members = sessions.select(week.alias("week_start"), "user_pseudo_id", "session_number",
+                              F.inline(dimension_members(sessions)))
+    return members.groupBy(*WEEKLY_KEYS).agg(
+        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
+        F.approx_count_distinct(F.when(F.col("session_number") == 1, F.col("user_pseudo_id")), rsd).alias("new_users"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
