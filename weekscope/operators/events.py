@@ -59,3 +59,44 @@ def fct_transactions(events: DataFrame) -> DataFrame:
         F.col("device.category").alias("device"),
         F.col("geo.country").alias("country"),
     )
+
+
+# Reference SQL (DuckDB, over a view named ga_events) used by the tests to check these operators.
+EVENT_PARAMS_SQL = """
+SELECT *,
+  list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS p_ga_session_id,
+  list_filter(event_params, lambda p: p.key = 'ga_session_number')[1].value.int_value AS p_ga_session_number,
+  list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS p_source,
+  list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS p_medium,
+  list_filter(event_params, lambda p: p.key = 'campaign')[1].value.string_value AS p_campaign,
+  list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS p_page_location,
+  list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS p_engagement_time_msec,
+  coalesce(list_filter(event_params, lambda p: p.key = 'session_engaged')[1].value.string_value,
+           CAST(list_filter(event_params, lambda p: p.key = 'session_engaged')[1].value.int_value AS VARCHAR)) AS p_session_engaged,
+  try_strptime(event_date, '%Y%m%d')::DATE AS p_event_date
+FROM ga_events
+"""
+
+EXTRACT_PARAMS_SQL = f"""
+SELECT event_timestamp, event_name, user_pseudo_id, p_ga_session_id AS ga_session_id,
+  p_ga_session_number AS ga_session_number, p_source AS source, p_medium AS medium, p_campaign AS campaign,
+  p_page_location AS page_location, p_engagement_time_msec AS engagement_time_msec, p_session_engaged AS session_engaged
+FROM ({EVENT_PARAMS_SQL})
+"""
+
+FLATTEN_EVENTS_SQL = """
+SELECT try_strptime(event_date, '%Y%m%d')::DATE AS event_date, make_timestamp(event_timestamp) AS event_ts,
+  event_name, user_pseudo_id, traffic_source.source AS ft_source, traffic_source.medium AS ft_medium,
+  traffic_source.name AS ft_campaign, device.category AS device, geo.country AS country,
+  ecommerce.purchase_revenue AS purchase_revenue
+FROM ga_events
+"""
+
+FCT_TRANSACTIONS_SQL = f"""
+SELECT p_event_date AS transaction_date, make_timestamp(event_timestamp) AS transaction_ts, user_pseudo_id,
+  user_pseudo_id || '-' || CAST(p_ga_session_id AS VARCHAR) AS session_key,
+  ecommerce.transaction_id AS transaction_id, coalesce(ecommerce.purchase_revenue, 0.0) AS revenue,
+  ecommerce.total_item_quantity AS items, device.category AS device, geo.country AS country
+FROM ({EVENT_PARAMS_SQL})
+WHERE event_name = 'purchase'
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weekscope.functions.numeric import MONEY_SUM_TYPE
 from weekscope.functions.placeholders import unusable_completeness
 from weekscope.operators.events import event_date
-from weekscope.operators.sessions import earliest
+from weekscope.operators.sessions import SESSIONS_SQL, earliest
 
 DAILY_KEYS = ["session_date", "source", "medium", "campaign", "device", "country"]
 WEEKLY_KEYS = ["week_start", "dimension", "dimension_value"]
@@ -205,3 +205,95 @@ def approx_weekly_users(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(F.when(F.col("session_number") == 1, F.col("user_pseudo_id")), rsd).alias("new_users"),
         F.count(F.lit(1)).alias("sessions"),
     )
+
+
+# Reference SQL (DuckDB) of the marts, used by the tests; reads the ga_events view.
+DIM_USERS_SQL = f"""
+SELECT user_pseudo_id, min(session_date) AS first_seen, max(session_date) AS last_seen, count(*) AS sessions,
+  sum(transactions) AS purchases, round(CAST(sum(CAST(revenue AS DECIMAL(38, 9))) AS DOUBLE), 2) AS revenue,
+  min(session_date) FILTER (WHERE transactions > 0) AS first_purchase_date,
+  max(session_date) FILTER (WHERE transactions > 0) AS last_purchase_date,
+  struct_extract(min({{'t': session_start_ts, 'v': source}}) FILTER (WHERE source IS NOT NULL), 'v') AS first_source,
+  struct_extract(min({{'t': session_start_ts, 'v': medium}}) FILTER (WHERE medium IS NOT NULL), 'v') AS first_medium,
+  struct_extract(min({{'t': session_start_ts, 'v': device}}) FILTER (WHERE device IS NOT NULL), 'v') AS first_device,
+  struct_extract(min({{'t': session_start_ts, 'v': country}}) FILTER (WHERE country IS NOT NULL), 'v') AS country,
+  min(session_number) = 1 AS new_in_window
+FROM ({SESSIONS_SQL})
+GROUP BY user_pseudo_id
+"""
+
+_MEASURES_SQL = """
+  count(DISTINCT user_pseudo_id) AS users,
+  count(DISTINCT CASE WHEN session_number = 1 THEN user_pseudo_id END) AS new_users,
+  count(*) AS sessions, sum(engaged) AS engaged_sessions,
+  count(*) FILTER (WHERE viewed_item) AS sessions_with_product_view,
+  count(*) FILTER (WHERE added_to_cart) AS sessions_with_add_to_cart,
+  count(*) FILTER (WHERE began_checkout) AS sessions_with_checkout,
+  count(*) FILTER (WHERE purchased) AS converting_sessions,
+  sum(transactions) AS transactions,
+  round(CAST(sum(CAST(revenue AS DECIMAL(38, 9))) AS DOUBLE), 2) AS revenue
+"""
+
+DAILY_METRICS_SQL = f"""
+SELECT session_date AS date, source, medium, campaign, device, country, {_MEASURES_SQL}
+FROM ({SESSIONS_SQL})
+GROUP BY ALL
+"""
+
+WEEKLY_DIMENSIONS_SQL = f"""
+WITH s AS ({SESSIONS_SQL}),
+members AS (
+  SELECT date_trunc('week', session_date)::DATE AS week_start, 'total' AS dimension, 'All traffic' AS dimension_value, * FROM s
+  UNION ALL SELECT date_trunc('week', session_date)::DATE, 'channel', coalesce(source, '(none)') || ' / ' || coalesce(medium, '(none)'), * FROM s
+  UNION ALL SELECT date_trunc('week', session_date)::DATE, 'device', coalesce(device, '(not set)'), * FROM s
+  UNION ALL SELECT date_trunc('week', session_date)::DATE, 'country', coalesce(country, '(not set)'), * FROM s
+  UNION ALL SELECT date_trunc('week', session_date)::DATE, 'campaign', coalesce(campaign, '(not set)'), * FROM s
+)
+SELECT week_start, dimension, dimension_value, count(DISTINCT session_date) AS days_in_data, {_MEASURES_SQL}
+FROM members
+GROUP BY week_start, dimension, dimension_value
+"""
+
+PRODUCT_DAILY_SQL = """
+WITH lines AS (
+  SELECT try_strptime(event_date, '%Y%m%d')::DATE AS date, event_name, unnest(items) AS it
+  FROM ga_events WHERE event_name IN ('view_item', 'add_to_cart', 'purchase')
+)
+SELECT date, it.item_id AS item_id, it.item_name AS item_name, it.item_category AS item_category,
+  count(*) FILTER (WHERE event_name = 'view_item') AS views,
+  count(*) FILTER (WHERE event_name = 'add_to_cart') AS adds_to_cart,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchase_lines,
+  coalesce(sum(coalesce(it.quantity, 0)) FILTER (WHERE event_name = 'purchase'), 0) AS units,
+  round(CAST(coalesce(sum(CAST(coalesce(it.item_revenue, it.price * it.quantity, 0) AS DECIMAL(38, 9)))
+    FILTER (WHERE event_name = 'purchase'), 0) AS DOUBLE), 2) AS item_revenue
+FROM lines
+GROUP BY ALL
+"""
+
+WEEKLY_PRODUCTS_SQL = f"""
+SELECT date_trunc('week', date)::DATE AS week_start, item_name, item_category, sum(views) AS views,
+  sum(adds_to_cart) AS adds_to_cart, sum(purchase_lines) AS purchase_lines, sum(units) AS units,
+  round(CAST(sum(CAST(item_revenue AS DECIMAL(38, 9))) AS DOUBLE), 2) AS item_revenue
+FROM ({PRODUCT_DAILY_SQL})
+GROUP BY ALL
+"""
+
+
+def _unusable_sql(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}, ' ') IN ('', '<Other>', '(not set)', '(data deleted)'))"
+
+
+FIELD_COMPLETENESS_SQL = f"""
+WITH s AS ({SESSIONS_SQL}), p AS ({PRODUCT_DAILY_SQL}),
+counts AS (
+""" + "\n  UNION ALL ".join(
+    [f"SELECT 'sessions' AS table_name, '{f}' AS field, count(*) AS rows_checked, count(*) FILTER (WHERE {_unusable_sql(f)}) AS unusable_rows FROM s"
+     for f in ["source", "medium", "campaign", "country", "device", "landing_page"]]
+    + ["SELECT 'sessions', 'session_level_source', count(*), count(*) FILTER (WHERE source_scope IS DISTINCT FROM 'session') FROM s"]
+    + [f"SELECT 'products', '{f}', count(*), count(*) FILTER (WHERE {_unusable_sql(f)}) FROM p" for f in ["item_name", "item_category"]]
+) + """
+)
+SELECT table_name, field, rows_checked, unusable_rows,
+  CASE WHEN rows_checked > 0 THEN round(100.0 * unusable_rows / rows_checked, 1) END AS unusable_pct
+FROM counts
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekscope.functions.numeric import money_sum
 from weekscope.functions.params import session_param_columns
-from weekscope.operators.events import event_date
+from weekscope.operators.events import EVENT_PARAMS_SQL, event_date
 
 VISIT_KEYS = ["session_key", "user_pseudo_id"]
 
@@ -117,3 +117,41 @@ def sessions(events: DataFrame) -> DataFrame:
         )
         .select(*SESSION_COLUMNS)
     )
+
+
+def _earliest_sql(value: str, ts: str = "event_timestamp") -> str:
+    return f"struct_extract(min({{'t': {ts}, 'v': {value}}}) FILTER (WHERE {value} IS NOT NULL), 'v')"
+
+
+# Reference SQL (DuckDB) of the visit table, used by the tests; reads the ga_events view.
+SESSIONS_SQL = f"""
+SELECT user_pseudo_id || '-' || CAST(p_ga_session_id AS VARCHAR) AS session_key, user_pseudo_id,
+  min(p_event_date) AS session_date,
+  make_timestamp(min(event_timestamp)) AS session_start_ts,
+  min(p_ga_session_number) AS session_number,
+  coalesce({_earliest_sql('p_source')}, {_earliest_sql('traffic_source.source')}) AS source,
+  coalesce({_earliest_sql('p_medium')}, {_earliest_sql('traffic_source.medium')}) AS medium,
+  coalesce({_earliest_sql('p_campaign')}, {_earliest_sql('traffic_source.name')}) AS campaign,
+  CASE WHEN count(p_source) > 0 THEN 'session' ELSE 'first_touch' END AS source_scope,
+  {_earliest_sql('device.category')} AS device,
+  {_earliest_sql('geo.country')} AS country,
+  {_earliest_sql("CASE WHEN event_name = 'page_view' THEN p_page_location END")} AS landing_page,
+  count(*) AS events,
+  count(*) FILTER (WHERE event_name = 'page_view') AS pageviews,
+  bool_or(event_name = 'view_item') AS viewed_item,
+  bool_or(event_name = 'add_to_cart') AS added_to_cart,
+  bool_or(event_name = 'begin_checkout') AS began_checkout,
+  bool_or(event_name = 'purchase') AS purchased,
+  count(*) FILTER (WHERE event_name = 'purchase') AS transactions,
+  CAST(sum(CASE WHEN event_name = 'purchase' THEN CAST(coalesce(ecommerce.purchase_revenue, 0) AS DECIMAL(38, 9)) ELSE 0 END) AS DOUBLE) AS revenue,
+  max(CASE WHEN p_session_engaged = '1' THEN 1 ELSE 0 END) AS engaged,
+  sum(coalesce(p_engagement_time_msec, 0)) / 1000.0 AS engagement_seconds
+FROM ({EVENT_PARAMS_SQL})
+WHERE p_ga_session_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SESSION_ATTRIBUTION_SQL = f"SELECT session_key, user_pseudo_id, source, medium, campaign, source_scope FROM ({SESSIONS_SQL})"
+LANDING_PAGES_SQL = f"SELECT session_key, user_pseudo_id, landing_page FROM ({SESSIONS_SQL})"
+SESSION_FUNNEL_SQL = f"""SELECT session_key, user_pseudo_id, viewed_item, added_to_cart, began_checkout, purchased,
+  transactions, revenue, engaged, engagement_seconds FROM ({SESSIONS_SQL})"""
