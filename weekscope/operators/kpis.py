@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weekscope.config import DEFAULT_RULES, FUNNEL_STEPS, KPI_FIELDS, RATE_DEFS, SEGMENT_TABLES, Rules
 from weekscope.functions.numeric import pct_change, ratio
+from weekscope.operators.marts import FIELD_COMPLETENESS_SQL, WEEKLY_DIMENSIONS_SQL
 
 
 def kpi_rates(weekly: DataFrame) -> DataFrame:
@@ -168,3 +169,94 @@ def quality_notes(completeness: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def kpi_columns() -> list[Column]:
     return [F.col(c) for c in KPI_FIELDS]
+
+
+# Reference SQL (DuckDB) of the weekly KPI operators, used by the tests; reads the ga_events and
+# calendar_days views.
+def _rate_sql(num: str, den: str, mult: float) -> str:
+    return f"CASE WHEN {den} > 0 THEN CAST({num} AS DOUBLE) / {den} * {mult} END"
+
+
+KPI_RATES_SQL = f"""
+SELECT *, {", ".join(f"{_rate_sql(n, d, m)} AS {name}" for name, (n, d, m) in RATE_DEFS.items())}
+FROM ({WEEKLY_DIMENSIONS_SQL})
+"""
+
+COMPLETE_WEEKS_SQL = f"""
+SELECT week_start, CAST(row_number() OVER (ORDER BY week_start) AS INTEGER) AS week_idx,
+  lag(week_start) OVER (ORDER BY week_start) AS prev_week
+FROM ({WEEKLY_DIMENSIONS_SQL}) WHERE dimension = 'total' AND days_in_data >= 7
+"""
+
+
+def _compare_sql(pairs: str, names: list[str], name_col: str) -> str:
+    parts = []
+    for n in names:
+        rate = "rate" in n or "share" in n
+        points = f"CASE WHEN c.{n} IS NOT NULL AND p.{n} IS NOT NULL THEN round(c.{n} - p.{n}, 2) END" if rate else "NULL"
+        parts.append(f"""SELECT c.week_start, '{n}' AS {name_col}, round(c.{n}, 2) AS current, round(p.{n}, 2) AS previous,
+  CASE WHEN p.{n} <> 0 THEN round((c.{n} - p.{n}) / p.{n} * 100, 1) END AS change_pct, CAST({points} AS DOUBLE) AS change_points
+  FROM {pairs}""")
+    return "\n UNION ALL ".join(parts)
+
+
+_TOTAL_PAIRS_SQL = f"""(SELECT * FROM ({KPI_RATES_SQL}) WHERE dimension = 'total') c
+  JOIN ({COMPLETE_WEEKS_SQL}) w ON w.week_start = c.week_start AND w.week_idx > 1
+  JOIN (SELECT * FROM ({KPI_RATES_SQL}) WHERE dimension = 'total') p ON p.week_start = w.prev_week"""
+
+KPI_COMPARISON_SQL = _compare_sql(_TOTAL_PAIRS_SQL, KPI_FIELDS, "kpi")
+
+FUNNEL_LEAK_SQL = f"""
+WITH f AS ({_compare_sql(_TOTAL_PAIRS_SQL, [s for s, _ in FUNNEL_STEPS], "step")}),
+o AS (SELECT *, CASE step WHEN 'view_to_cart_rate' THEN 0 WHEN 'cart_to_checkout_rate' THEN 1 ELSE 2 END AS i FROM f),
+leak AS (SELECT week_start, arg_min(step, (change_pct, i)) AS s, min(change_pct) AS c FROM o WHERE change_pct IS NOT NULL GROUP BY 1)
+SELECT o.week_start,
+  max(change_pct) FILTER (WHERE step = 'view_to_cart_rate') AS view_to_cart_change_pct,
+  max(change_pct) FILTER (WHERE step = 'cart_to_checkout_rate') AS cart_to_checkout_change_pct,
+  max(change_pct) FILTER (WHERE step = 'checkout_to_purchase_rate') AS checkout_to_purchase_change_pct,
+  CASE WHEN any_value(leak.c) < 0 THEN any_value(leak.s) END AS leak_step,
+  CASE WHEN any_value(leak.c) < 0 THEN any_value(leak.c) END AS leak_change_pct
+FROM o LEFT JOIN leak USING (week_start) GROUP BY o.week_start
+"""
+
+TOP_SEGMENTS_SQL = f"""
+WITH r AS ({KPI_RATES_SQL}), w AS ({COMPLETE_WEEKS_SQL}),
+ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.week_start, r.dimension ORDER BY
+    CASE WHEN r.dimension IN ('channel', 'device') THEN r.revenue ELSE r.sessions END DESC NULLS LAST, r.dimension_value) AS rank
+  FROM r WHERE r.dimension IN ('channel', 'device', 'country', 'campaign')
+)
+SELECT c.week_start, c.dimension, CAST(c.rank AS INTEGER) AS rank, c.dimension_value, round(c.revenue, 2) AS revenue,
+  c.sessions, c.transactions, round(c.conversion_rate, 2) AS conversion_rate,
+  CASE WHEN p.revenue <> 0 THEN round((c.revenue - p.revenue) / p.revenue * 100, 1) END AS revenue_change_pct,
+  CASE WHEN p.sessions <> 0 THEN round((c.sessions - p.sessions) / p.sessions * 100, 1) END AS sessions_change_pct,
+  CASE WHEN p.transactions <> 0 THEN round((c.transactions - p.transactions) / p.transactions * 100, 1) END AS transactions_change_pct,
+  CASE WHEN p.conversion_rate <> 0 THEN round((c.conversion_rate - p.conversion_rate) / p.conversion_rate * 100, 1) END AS conversion_rate_change_pct
+FROM ranked c JOIN w ON w.week_start = c.week_start AND w.week_idx > 1
+LEFT JOIN r p ON p.week_start = w.prev_week AND p.dimension = c.dimension AND p.dimension_value = c.dimension_value
+WHERE c.rank <= CASE c.dimension WHEN 'channel' THEN 8 WHEN 'device' THEN 5 WHEN 'country' THEN 8 ELSE 6 END
+"""
+
+CALENDAR_EVENTS_SQL = f"""
+WITH w AS ({COMPLETE_WEEKS_SQL}),
+e AS (SELECT day, strftime(day, '%Y-%m-%d') || ': ' || event_name AS entry, event_name FROM calendar_days)
+SELECT w.week_start,
+  coalesce((SELECT list(entry ORDER BY day, event_name) FROM e WHERE e.day BETWEEN w.week_start AND w.week_start + 6), []) AS this_week,
+  coalesce((SELECT list(entry ORDER BY day, event_name) FROM e WHERE e.day BETWEEN w.prev_week AND w.prev_week + 6), []) AS previous_week
+FROM w WHERE w.week_idx > 1
+"""
+
+QUALITY_NOTES_SQL = f"""
+WITH c AS ({FIELD_COMPLETENESS_SQL}),
+n AS (
+  SELECT table_name, field, unusable_pct,
+    CASE WHEN field = 'session_level_source' AND unusable_pct IS NOT NULL
+           THEN 'Session-level source is available for ' || printf('%.1f', 100 - unusable_pct) || '% of sessions; the rest use the user''s first-touch source.'
+         WHEN field <> 'session_level_source' AND unusable_pct >= 20
+           THEN 'Treat ' || field || ' breakdowns with caution: ' || printf('%.1f', unusable_pct) || '% of ' || table_name || ' rows are unknown or obfuscated.'
+    END AS note
+  FROM c
+)
+SELECT CAST(row_number() OVER (ORDER BY unusable_pct DESC NULLS LAST, table_name, field) AS INTEGER) AS note_order, table_name, field, note
+FROM n WHERE note IS NOT NULL
+"""

@@ -9,11 +9,14 @@ from weekscope.functions.numeric import MONEY_SUM_TYPE
 from weekscope.functions.placeholders import usable_completeness, usable_products, usable_signals
 from weekscope.operators.events import event_date
 
-PURCHASE = F.col("event_name") == "purchase"
+
+
+def _is_purchase() -> Column:
+    return F.col("event_name") == "purchase"
 
 
 def _purchase_revenue() -> Column:
-    return F.round(F.sum(F.when(PURCHASE, F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)), 2).cast("double")
+    return F.round(F.sum(F.when(_is_purchase(), F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)), 2).cast("double")
 
 
 def profile_overview(events: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def profile_overview(events: DataFrame) -> DataFrame:
         F.max(event_date()).alias("last_day"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_if(PURCHASE).alias("purchases"),
+        F.count_if(_is_purchase()).alias("purchases"),
         _purchase_revenue().alias("revenue"),
     )
 
@@ -62,7 +65,7 @@ def param_inventory(events: DataFrame) -> DataFrame:
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Purchases and purchase revenue per event day, days without a purchase included."""
     return events.groupBy(event_date().alias("day")).agg(
-        F.count_if(PURCHASE).alias("purchases"), _purchase_revenue().alias("revenue"))
+        F.count_if(_is_purchase()).alias("purchases"), _purchase_revenue().alias("revenue"))
 
 
 def _top_pairs(events: DataFrame, a: Column, b: Column, names: tuple[str, str], n: int) -> DataFrame:
@@ -119,3 +122,77 @@ def data_dictionary(events: DataFrame) -> DataFrame:
                         F.format_number("occurrences", 0), F.coalesce("dominant_slot", F.lit("empty")),
                         "n_string", "n_int", "n_float", "n_double", "event_names").alias("description"))
     return facts.unionByName(names).unionByName(params)
+
+
+# Reference SQL (DuckDB) of the profiling operators, used by the tests; reads the ga_events view.
+_REVENUE_SQL = ("round(CAST(coalesce(sum(CAST(coalesce(ecommerce.purchase_revenue, 0) AS DECIMAL(38, 9))) "
+                "FILTER (WHERE event_name = 'purchase'), 0) AS DOUBLE), 2)")
+
+PROFILE_OVERVIEW_SQL = f"""
+SELECT min(try_strptime(event_date, '%Y%m%d')::DATE) AS first_day, max(try_strptime(event_date, '%Y%m%d')::DATE) AS last_day,
+  count(*) AS events, count(DISTINCT user_pseudo_id) AS users,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchases, {_REVENUE_SQL} AS revenue
+FROM ga_events
+"""
+
+EVENT_INVENTORY_SQL = """
+SELECT event_name, count(*) AS events, count(DISTINCT user_pseudo_id) AS users,
+  row_number() OVER (ORDER BY count(*) DESC, event_name) AS rank
+FROM ga_events GROUP BY event_name
+"""
+
+PARAM_INVENTORY_SQL = """
+WITH e AS (SELECT event_name, unnest(event_params) AS p FROM ga_events),
+a AS (
+  SELECT p.key AS key, count(*) AS occurrences,
+    count(p.value.string_value) AS n_string, count(p.value.int_value) AS n_int,
+    count(p.value.float_value) AS n_float, count(p.value.double_value) AS n_double,
+    list_sort(list_distinct(list(event_name))) AS names
+  FROM e GROUP BY p.key
+)
+SELECT key, occurrences, n_string, n_int, n_float, n_double,
+  CASE WHEN greatest(n_string, n_int, n_float, n_double) = 0 THEN NULL
+       WHEN n_string = greatest(n_string, n_int, n_float, n_double) THEN 'string'
+       WHEN n_int = greatest(n_string, n_int, n_float, n_double) THEN 'int'
+       WHEN n_double = greatest(n_string, n_int, n_float, n_double) THEN 'double'
+       ELSE 'float' END AS dominant_slot,
+  array_to_string(names[1:6], ', ') AS event_names
+FROM a
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT try_strptime(event_date, '%Y%m%d')::DATE AS day, count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+  {_REVENUE_SQL} AS revenue
+FROM ga_events GROUP BY 1
+"""
+
+
+def _top_pairs_sql(a: str, b: str, na: str, nb: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT {a} AS {na}, {b} AS {nb}, count(DISTINCT user_pseudo_id) AS users,
+    row_number() OVER (ORDER BY count(DISTINCT user_pseudo_id) DESC, {a} ASC NULLS FIRST, {b} ASC NULLS FIRST) AS rank
+  FROM ga_events GROUP BY 1, 2
+) WHERE rank <= 20
+"""
+
+
+FIRST_TOUCH_MIX_SQL = _top_pairs_sql("traffic_source.source", "traffic_source.medium", "source", "medium")
+DEVICE_COUNTRY_MIX_SQL = _top_pairs_sql("device.category", "geo.country", "device", "country")
+
+DROP_PLACEHOLDERS_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'source' AS field, traffic_source.source AS value FROM ga_events
+    UNION ALL SELECT 'medium', traffic_source.medium FROM ga_events
+    UNION ALL SELECT 'campaign', traffic_source.name FROM ga_events
+    UNION ALL SELECT 'device', device.category FROM ga_events
+    UNION ALL SELECT 'country', geo.country FROM ga_events)
+)
+SELECT field, value,
+  coalesce(trim(value, ' ') NOT IN ('', '<Other>', '(not set)', '(data deleted)'), false) AS usable_completeness,
+  coalesce(value NOT IN ('', '<Other>', '(not set)', '(data deleted)'), false) AS usable_products,
+  coalesce(value NOT IN ('', '<Other>', '(not set)', '(data deleted)', '(none) / (none)', '<Other> / <Other>')
+    AND NOT contains(value, '<Other>') AND NOT contains(value, '(data deleted)'), false) AS usable_signals
+FROM v
+"""
