@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from weekscope.config import DEFAULT_RULES, RFM_SEGMENTS, Rules
 from weekscope.functions.numeric import MONEY_SUM_TYPE
 from weekscope.functions.quantiles import approx_quantile, exact_quantile
-from weekscope.operators.kpis import compare_long, reported_weeks, with_previous
+from weekscope.operators.events import FCT_TRANSACTIONS_SQL
+from weekscope.operators.kpis import COMPLETE_WEEKS_SQL, compare_long, reported_weeks, with_previous
 
 PURCHASER_MEASURES = [
     "purchasers", "orders", "revenue", "new_purchasers", "returning_purchasers", "revenue_from_new",
@@ -169,3 +170,87 @@ def rfm_movement(features: DataFrame, weeks: DataFrame) -> DataFrame:
     prev = F.coalesce(F.col("prev_customers"), F.lit(0)).cast("long")
     return paired.select("week_start", "segment", "customers", prev.alias("customers_previous_week"),
                          (F.col("customers") - prev).alias("customers_change"))
+
+
+# Reference SQL (DuckDB) of the customer operators, used by the tests; reads the ga_events view.
+_TX_SQL = f"SELECT transaction_date, user_pseudo_id, revenue FROM ({FCT_TRANSACTIONS_SQL})"
+_WEEKS_SQL = f"SELECT * FROM ({COMPLETE_WEEKS_SQL})"
+
+PURCHASER_MIX_SQL = f"""
+WITH tx AS ({_TX_SQL}), w AS ({_WEEKS_SQL}),
+first AS (SELECT user_pseudo_id, min(transaction_date) AS first_date FROM tx GROUP BY 1),
+wk AS (
+  SELECT w.week_start,
+    count(DISTINCT tx.user_pseudo_id) AS purchasers, count(tx.user_pseudo_id) AS orders,
+    coalesce(sum(CAST(tx.revenue AS DECIMAL(38, 9))), 0) AS revenue,
+    count(DISTINCT CASE WHEN f.first_date >= w.week_start THEN tx.user_pseudo_id END) AS new_purchasers,
+    count(DISTINCT CASE WHEN f.first_date < w.week_start THEN tx.user_pseudo_id END) AS returning_purchasers,
+    coalesce(sum(CAST(tx.revenue AS DECIMAL(38, 9))) FILTER (WHERE f.first_date >= w.week_start), 0) AS revenue_from_new,
+    coalesce(sum(CAST(tx.revenue AS DECIMAL(38, 9))) FILTER (WHERE f.first_date < w.week_start), 0) AS revenue_from_returning
+  FROM w LEFT JOIN tx ON tx.transaction_date BETWEEN w.week_start AND w.week_start + 6
+  LEFT JOIN first f ON f.user_pseudo_id = tx.user_pseudo_id
+  GROUP BY w.week_start
+),
+m AS (
+  SELECT week_start, purchasers, orders, CAST(revenue AS DOUBLE) AS revenue, new_purchasers, returning_purchasers,
+    CAST(revenue_from_new AS DOUBLE) AS revenue_from_new, CAST(revenue_from_returning AS DOUBLE) AS revenue_from_returning,
+    CASE WHEN revenue <> 0 THEN CAST(revenue_from_returning AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS returning_revenue_share_pct
+  FROM wk
+),
+long AS (
+  SELECT c.week_start, u.measure, u.cur, u.prev FROM m c
+  JOIN w ON w.week_start = c.week_start AND w.week_idx > 1
+  JOIN m p ON p.week_start = w.prev_week,
+  LATERAL (VALUES
+    ('purchasers', CAST(c.purchasers AS DOUBLE), CAST(p.purchasers AS DOUBLE)),
+    ('orders', CAST(c.orders AS DOUBLE), CAST(p.orders AS DOUBLE)),
+    ('revenue', c.revenue, p.revenue),
+    ('new_purchasers', CAST(c.new_purchasers AS DOUBLE), CAST(p.new_purchasers AS DOUBLE)),
+    ('returning_purchasers', CAST(c.returning_purchasers AS DOUBLE), CAST(p.returning_purchasers AS DOUBLE)),
+    ('revenue_from_new', c.revenue_from_new, p.revenue_from_new),
+    ('revenue_from_returning', c.revenue_from_returning, p.revenue_from_returning),
+    ('returning_revenue_share_pct', c.returning_revenue_share_pct, p.returning_revenue_share_pct)) u(measure, cur, prev)
+)
+SELECT week_start, measure, round(cur, 2) AS current, round(prev, 2) AS previous,
+  CASE WHEN prev <> 0 THEN round((cur - prev) / prev * 100, 1) END AS change_pct,
+  CASE WHEN measure = 'returning_revenue_share_pct' AND cur IS NOT NULL AND prev IS NOT NULL THEN round(cur - prev, 2) END AS change_points
+FROM long
+"""
+
+RFM_FEATURES_SQL = f"""
+WITH tx AS ({_TX_SQL}), w AS ({_WEEKS_SQL}),
+b AS (
+  SELECT w.week_start + 6 AS as_of, tx.user_pseudo_id,
+    CAST(date_diff('day', max(tx.transaction_date), w.week_start + 6) AS INTEGER) AS recency_days,
+    count(*) AS orders, CAST(sum(CAST(tx.revenue AS DECIMAL(38, 9))) AS DOUBLE) AS spend
+  FROM w JOIN tx ON tx.transaction_date <= w.week_start + 6
+  GROUP BY 1, 2
+),
+t AS (SELECT as_of, quantile_cont(spend, 0.75) AS threshold FROM b GROUP BY 1)
+SELECT b.*, t.threshold, b.spend >= t.threshold AS high FROM b JOIN t USING (as_of)
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH f AS ({RFM_FEATURES_SQL}), w AS ({_WEEKS_SQL}),
+s AS (
+  SELECT *, CASE
+    WHEN orders >= 2 AND recency_days <= 30 AND high THEN 'champions'
+    WHEN orders >= 2 AND recency_days <= 60 THEN 'loyal'
+    WHEN high AND recency_days > 45 THEN 'at_risk_high_value'
+    WHEN orders = 1 AND recency_days <= 30 AND high THEN 'new_high_value'
+    WHEN orders = 1 AND recency_days <= 30 THEN 'new'
+    WHEN recency_days > 60 THEN 'dormant'
+    ELSE 'one_time_lapsing' END AS segment
+  FROM f
+),
+names AS (SELECT * FROM (VALUES ('champions'), ('loyal'), ('at_risk_high_value'), ('new_high_value'), ('new'), ('dormant'), ('one_time_lapsing')) v(segment)),
+dates AS (SELECT DISTINCT as_of, threshold FROM f)
+SELECT d.as_of - 6 AS week_start, n.segment, count(s.user_pseudo_id) AS customers,
+  coalesce(round(CAST(sum(CAST(s.spend AS DECIMAL(38, 9))) AS DOUBLE), 2), 0) AS revenue_to_date,
+  coalesce(round(avg(s.spend), 2), 0) AS avg_spend, coalesce(round(avg(s.recency_days), 1), 0) AS avg_recency_days,
+  coalesce(avg(s.orders), 0) AS avg_orders, d.threshold
+FROM dates d JOIN w ON w.week_start = d.as_of - 6 AND w.week_idx > 1
+CROSS JOIN names n
+LEFT JOIN s ON s.as_of = d.as_of AND s.segment = n.segment
+GROUP BY d.as_of, n.segment, d.threshold
+"""

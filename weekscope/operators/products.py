@@ -9,7 +9,8 @@ from weekscope.config import DEFAULT_RULES, Rules
 from weekscope.functions.numeric import MONEY_SUM_TYPE
 from weekscope.functions.placeholders import usable_products
 from weekscope.functions.quantiles import approx_quantile, exact_quantile
-from weekscope.operators.kpis import reported_weeks
+from weekscope.operators.kpis import COMPLETE_WEEKS_SQL, reported_weeks
+from weekscope.operators.marts import WEEKLY_PRODUCTS_SQL
 
 NAME_MEASURES = ["views", "adds_to_cart", "purchase_lines", "units", "item_revenue"]
 
@@ -88,3 +89,55 @@ def category_revenue(weekly_products: DataFrame, weeks: DataFrame, rules: Rules
     return joined.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= rules.categories_n).select(
         "week_start", F.col("rank").cast("int").alias("rank"), "item_category",
         F.round("revenue_cur", 2).alias("revenue_cur"), F.round("revenue_prev", 2).alias("revenue_prev"))
+
+
+# Reference SQL (DuckDB) of the product operators, used by the tests; reads the ga_events view.
+_NAMED_SQL = f"""
+WITH wp AS (SELECT * FROM ({WEEKLY_PRODUCTS_SQL}) WHERE item_name IS NOT NULL AND item_name NOT IN ('', '(not set)', '<Other>', '(data deleted)')),
+w AS ({COMPLETE_WEEKS_SQL}),
+per AS (SELECT week_start, item_name, sum(views) AS views, sum(adds_to_cart) AS adds_to_cart, sum(purchase_lines) AS purchase_lines,
+          sum(units) AS units, CAST(sum(CAST(item_revenue AS DECIMAL(38, 9))) AS DOUBLE) AS item_revenue FROM wp GROUP BY 1, 2),
+cur AS (SELECT per.* FROM per JOIN w ON w.week_start = per.week_start AND w.week_idx > 1),
+prev AS (SELECT w.week_start, per.item_name, per.views, per.adds_to_cart, per.purchase_lines, per.units, per.item_revenue
+         FROM per JOIN w ON per.week_start = w.prev_week AND w.week_idx > 1)
+SELECT coalesce(cur.week_start, prev.week_start) AS week_start, coalesce(cur.item_name, prev.item_name) AS item_name,
+  coalesce(cur.views, 0) AS views_cur, coalesce(cur.adds_to_cart, 0) AS adds_to_cart_cur,
+  coalesce(cur.purchase_lines, 0) AS purchase_lines_cur, coalesce(cur.units, 0) AS units_cur,
+  coalesce(cur.item_revenue, 0) AS item_revenue_cur, coalesce(prev.item_revenue, 0) AS item_revenue_prev
+FROM cur FULL JOIN prev ON cur.week_start = prev.week_start AND cur.item_name = prev.item_name
+"""
+
+PRODUCT_MOVERS_SQL = f"""
+WITH m AS (SELECT *, round(item_revenue_cur - item_revenue_prev, 2) AS revenue_delta FROM ({_NAMED_SQL})
+           WHERE item_revenue_cur >= 200 OR item_revenue_prev >= 200),
+k AS (SELECT *, CASE WHEN revenue_delta > 0 THEN 'gainers' WHEN revenue_delta < 0 THEN 'decliners' END AS kind FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start, kind ORDER BY abs(revenue_delta) DESC, item_name) AS rank FROM k WHERE kind IS NOT NULL)
+SELECT week_start, kind, CAST(rank AS INTEGER) AS rank, item_name, round(item_revenue_cur, 2) AS item_revenue_cur,
+  round(item_revenue_prev, 2) AS item_revenue_prev, revenue_delta, views_cur, units_cur
+FROM r WHERE rank <= 5
+"""
+
+LOW_CONVERSION_PRODUCTS_SQL = f"""
+WITH n AS ({_NAMED_SQL}),
+t AS (SELECT week_start, greatest(200, quantile_cont(views_cur, 0.9)) AS min_views FROM n GROUP BY 1),
+c AS (SELECT n.*, CAST(purchase_lines_cur AS DOUBLE) / views_cur * 100 AS view_to_purchase_pct FROM n JOIN t USING (week_start) WHERE views_cur >= min_views),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY view_to_purchase_pct, item_name) AS rank FROM c)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, item_name, views_cur, adds_to_cart_cur, purchase_lines_cur, view_to_purchase_pct,
+  adds_to_cart_cur >= 50 AND purchase_lines_cur = 0 AS check_tracking
+FROM r WHERE rank <= 5
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH wp AS (SELECT week_start, coalesce(item_category, '(not set)') AS item_category, item_revenue FROM ({WEEKLY_PRODUCTS_SQL})
+            WHERE item_name IS NOT NULL AND item_name NOT IN ('', '(not set)', '<Other>', '(data deleted)')),
+w AS ({COMPLETE_WEEKS_SQL}),
+per AS (SELECT week_start, item_category, CAST(sum(CAST(item_revenue AS DECIMAL(38, 9))) AS DOUBLE) AS revenue FROM wp GROUP BY 1, 2),
+cur AS (SELECT per.* FROM per JOIN w ON w.week_start = per.week_start AND w.week_idx > 1),
+prev AS (SELECT w.week_start, per.item_category, per.revenue FROM per JOIN w ON per.week_start = w.prev_week AND w.week_idx > 1),
+j AS (SELECT coalesce(cur.week_start, prev.week_start) AS week_start, coalesce(cur.item_category, prev.item_category) AS item_category,
+        coalesce(cur.revenue, 0) AS revenue_cur, coalesce(prev.revenue, 0) AS revenue_prev
+      FROM cur FULL JOIN prev ON cur.week_start = prev.week_start AND cur.item_category = prev.item_category),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY revenue_cur DESC, item_category) AS rank FROM j)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, item_category, round(revenue_cur, 2) AS revenue_cur, round(revenue_prev, 2) AS revenue_prev
+FROM r WHERE rank <= 8
+"""
