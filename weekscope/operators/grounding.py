@@ -28,7 +28,10 @@ def json_numbers(doc: Column) -> tuple[Column, Column]:
     """Numeric leaves and string values of a compact JSON document, as two arrays of text."""
     no_strings = F.regexp_replace(doc, r'"(?:[^"\\]|\\.)*"', '""')
     leaves = F.regexp_extract_all(no_strings, F.lit(r"(?<=[:\[,])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[,\]}])"), 1)
-    strings = F.regexp_extract_all(doc, F.lit(r'"((?:[^"\\]|\\.)*)"(?!\s*:)'), 1)
+    # Every string token, keys included (a key keeps its trailing colon); then keys are dropped.
+    tokens = F.regexp_extract_all(doc, F.lit(r'"(?:[^"\\]|\\.)*"(?:\s*:)?'), 0)
+    values = F.filter(tokens, lambda t: ~t.endswith(":"))
+    strings = F.transform(values, lambda t: F.regexp_replace(F.regexp_replace(t, r'^"|"$', ""), r'\\(["\\/])', "$1"))
     return leaves, strings
 
 
