@@ -59,7 +59,7 @@ class WeeklyContext:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return ev.fct_transactions(self.events)
+        return self._keep(ev.fct_transactions(self.events))
 
     @cached_property
     def weekly(self) -> DataFrame:

@@ -18,6 +18,7 @@ from weekscope.storage import dataset_store
 
 MODEL_TABLES = ["sessions", "fct_transactions", "dim_users", "daily_metrics", "product_daily",
                 "field_completeness", "weekly_dimensions"]
+FROM_EVENTS = {"sessions", "fct_transactions", "product_daily"}
 # The marts the weekly layer reads.
 WEEKLY_MARTS = ["weekly_dimensions", "product_daily", "field_completeness", "fct_transactions"]
 
@@ -109,20 +110,35 @@ def run_approx_weekly_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def bytes_read(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files a DataFrame scans (after partition pruning)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def build_models(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
-    """Rebuilds the seven model tables in dependency order; one row per table with rows and seconds.
+    """Rebuilds the seven model tables in dependency order; one row per table with rows, seconds and bytes.
 
     Visits are built first and materialized, so the four tables that read them never rescan the export.
+    ``bytes_read`` is the size of the files each table's plan scans (the export or the materialized visits).
     """
     ctx = WeeklyContext(spark, data_dir, start, end)
     root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
     rows = []
     for table in MODEL_TABLES:
         began = time.time()
-        written = write_table(build_table(ctx, table), os.path.join(root, table))
-        rows.append((table, written.count(), round(time.time() - began, 3)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, seconds double")
+        df = build_table(ctx, table)
+        # Tables built straight from the export count the export files they scan.
+        scanned = bytes_read(spark, ctx.events if table in FROM_EVENTS else df)
+        written = write_table(df, os.path.join(root, table))
+        rows.append((table, written.count(), round(time.time() - began, 3), scanned))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, seconds double, bytes_read bigint")
 
 
 def run_build_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +52,14 @@ def dataset_store(spark: SparkSession, data_dir: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and cuts its lineage.
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
-    Later stages read the written files, so an executor lost after this point does not force a
-    recomputation from the raw export.
+    This cuts the lineage: an executor lost after this point costs a re-read of the written files,
+    not a recomputation from the raw export. The written table also gives the planner its real size,
+    so small per-week tables are broadcast in later joins (within the broadcast threshold) instead of
+    being shuffled.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "weekscope-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
