@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 MONEY_SUM_TYPE = "decimal(38,9)"
 
 
-def money_sum(c: Column) -> Column:
-    """Exact sum of a double money column, returned as a double."""
-    return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double")
-
-
 def pct_change(cur: Column, prev: Column) -> Column:
     """``(cur - prev) / prev * 100``; NULL when either side is NULL or ``prev`` is 0."""
     return F.when(prev != 0, (cur - prev) / prev * 100.0)

@@ -135,25 +135,36 @@ PRODUCT_KEYS = ["item_id", "item_name", "item_category"]
 PRODUCT_MEASURES = ["views", "adds_to_cart", "purchase_lines", "units", "item_revenue"]
 
 
-def product_lines(events: DataFrame) -> DataFrame:
+def product_lines(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Item lines of view, cart and purchase events; events without items contribute nothing."""
     return (
         events.filter(F.col("event_name").isin(PRODUCT_EVENTS))
-        .select(event_date().alias("date"), "event_name", F.inline("items"))
+        .select(event_date().alias("date"), "event_name", *carry, F.inline("items"))
     )
 
 
-def product_daily(events: DataFrame) -> DataFrame:
-    """Product funnel per day and product: views, cart adds, purchase lines, units and item revenue."""
+def product_partials() -> list[Column]:
+    """Additive per-product-day aggregates; revenue stays an exact decimal until the end."""
     purchase = F.col("event_name") == "purchase"
     line_revenue = F.coalesce(F.col("item_revenue"), F.col("price") * F.col("quantity"), F.lit(0.0))
-    return product_lines(events).groupBy("date", *PRODUCT_KEYS).agg(
+    return [
         F.count_if(F.col("event_name") == "view_item").alias("views"),
         F.count_if(F.col("event_name") == "add_to_cart").alias("adds_to_cart"),
         F.count_if(purchase).alias("purchase_lines"),
         F.sum(F.when(purchase, F.coalesce(F.col("quantity"), F.lit(0))).otherwise(F.lit(0))).cast("long").alias("units"),
-        F.round(F.sum(F.when(purchase, line_revenue).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)), 2).cast("double").alias("item_revenue"),
-    )
+        F.sum(F.when(purchase, line_revenue).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)).alias("revenue_dec"),
+    ]
+
+
+def finish_products(partials: DataFrame) -> DataFrame:
+    return partials.select(
+        "date", *PRODUCT_KEYS, "views", "adds_to_cart", "purchase_lines", "units",
+        F.round("revenue_dec", 2).cast("double").alias("item_revenue"))
+
+
+def product_daily(events: DataFrame) -> DataFrame:
+    """Product funnel per day and product: views, cart adds, purchase lines, units and item revenue."""
+    return finish_products(product_lines(events).groupBy("date", *PRODUCT_KEYS).agg(*product_partials()))
 
 
 def weekly_products(product_daily_df: DataFrame) -> DataFrame:

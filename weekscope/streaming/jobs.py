@@ -2,10 +2,11 @@
 
 Rows arrive in stored order with some 1 to 72 hours late. Appending jobs (landing the raw rows,
 the order fact table) use the file sink, whose commit log makes every micro-batch land exactly once
-across restarts. Aggregating jobs (daily revenue, product funnel, visits) keep their aggregates in
-Spark's state store and emit every changed key in update mode; each micro-batch's changed rows are
-appended to a change log and the table is the latest row per key. Because the emitted rows are the
-full aggregate so far, a replayed micro-batch writes the same rows again and changes nothing.
+across restarts. Aggregating jobs (daily revenue, product funnel, visits) keep mergeable partial
+aggregates in Spark's state store per key and event-time day, under a watermark, and emit every changed
+key in update mode; each micro-batch's changed rows are appended to a change log. Reading a table takes
+the latest row per key and day and merges the days. Because emitted rows are the full partial so far,
+a replayed micro-batch writes the same rows again and changes nothing.
 Progress and state live in the checkpoint folder, so a restarted job continues where it stopped.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekscope.functions.numeric import MONEY_SUM_TYPE
@@ -92,33 +93,57 @@ def _maintain(aggregated: DataFrame, log: str, checkpoint: str) -> None:
     _run(aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_change_log_sink(log)))
 
 
-def daily_revenue(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+# State is kept per key and event-time day; a day's state is dropped once the watermark (the latest
+# event time seen minus the lateness bound) has passed it, so state stays bounded by the days still open.
+DEFAULT_LATENESS = "75 hours"
+
+
+def _timed(events: DataFrame, lateness: str) -> DataFrame:
+    return events.withColumn("event_ts", F.timestamp_micros("event_timestamp")).withWatermark("event_ts", lateness)
+
+
+def _window_key() -> Column:
+    return F.window("event_ts", "1 day")["start"].alias("window_start")
+
+
+def daily_revenue(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
+                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Purchases and purchase revenue per event day, kept current as rows arrive."""
-    events = event_stream(spark, source, files_per_batch)
+    events = _timed(event_stream(spark, source, files_per_batch), lateness)
     purchase = F.col("event_name") == "purchase"
-    agg = events.groupBy(ev.event_date().alias("day")).agg(
+    agg = events.groupBy(ev.event_date().alias("day"), _window_key()).agg(
         F.count_if(purchase).alias("purchases"),
         F.sum(F.when(purchase, F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)).alias("revenue_dec"),
     )
     _maintain(agg, log, checkpoint)
-    return read_change_log(spark, log, ["day"]).select(
-        "day", "purchases", F.round("revenue_dec", 2).cast("double").alias("revenue"))
+    parts = read_change_log(spark, log, ["day", "window_start"])
+    return parts.groupBy("day").agg(
+        F.sum("purchases").cast("long").alias("purchases"), F.round(F.sum("revenue_dec"), 2).cast("double").alias("revenue"))
 
 
-def product_daily(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def product_daily(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
+                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """The product funnel per day and product, kept current as rows arrive."""
-    agg = marts.product_daily(event_stream(spark, source, files_per_batch))
-    keys = ["date", "item_id", "item_name", "item_category"]
-    # Exact decimal sums make a key's value independent of how rows were split into batches.
-    _maintain(agg, log, checkpoint)
-    return read_change_log(spark, log, keys).select(*keys, *marts.PRODUCT_MEASURES)
+    keys = ["date", *marts.PRODUCT_KEYS]
+    lines = marts.product_lines(_timed(event_stream(spark, source, files_per_batch), lateness), carry=("event_ts",))
+    _maintain(lines.groupBy(*keys, _window_key()).agg(*marts.product_partials()), log, checkpoint)
+    parts = read_change_log(spark, log, [*keys, "window_start"])
+    merged = parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in ("views", "adds_to_cart", "purchase_lines", "units")],
+                                      F.sum("revenue_dec").alias("revenue_dec"))
+    return marts.finish_products(merged)
 
 
-def visits(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """The visit table, with visits touched by late rows re-emitted and corrected."""
-    agg = se.sessions(event_stream(spark, source, files_per_batch))
-    _maintain(agg, log, checkpoint)
-    return read_change_log(spark, log, se.VISIT_KEYS).select(*se.SESSION_COLUMNS)
+def visits(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
+           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The visit table, with visits touched by late rows re-emitted and corrected.
+
+    Partial aggregates are kept per visit and event-time day, so a visit crossing midnight has two
+    partial rows; reading the table merges them, which gives exactly the batch visit.
+    """
+    events = se.visit_events(_timed(event_stream(spark, source, files_per_batch), lateness), carry=("event_ts",))
+    _maintain(events.groupBy(*se.VISIT_KEYS, _window_key()).agg(*se.visit_partials()), log, checkpoint)
+    parts = read_change_log(spark, log, [*se.VISIT_KEYS, "window_start"])
+    return se.finish_visits(se.merge_visit_partials(parts.drop("window_start")))
 
 
 def run_stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
