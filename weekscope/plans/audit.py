@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekscope.operators import briefs, grounding, replies
 from weekscope.plans.context import WeeklyContext
+from weekscope.sources import history as store
 from weekscope.sources.readers import read_table
+from weekscope.storage import dataset_store
 
 
 def run_parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +50,15 @@ def run_fallback_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return WeeklyContext(spark, data_dir).fallbacks
 
 
+RESOLVED_COLUMNS = ["run_id", "model", "week_start", "status", "validated_attempt", "attempts", "latency_s",
+                    "prompt_tokens", "completion_tokens"]
+
+
 def run_resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WeeklyContext(spark, data_dir).resolved.select(
-        "run_id", "model", "week_start", "status", "validated_attempt", "attempts", "latency_s", "prompt_tokens",
-        "completion_tokens")
+    """Resolved attempts, applied to the stored audit history: each (run, model) is replaced whole."""
+    resolved = WeeklyContext(spark, data_dir).resolved.select(*RESOLVED_COLUMNS)
+    path = os.path.join(dataset_store(spark, data_dir), "history", "audit")
+    return store.apply_run(spark, path, resolved, resolved.select("run_id", "model"), mode="week", keys=("run_id", "model"))
 
 
 def run_score_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +73,3 @@ def run_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.best_model(WeeklyContext(spark, data_dir).resolved)
 
 
-def audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit rows keyed by run and model, as stored in the history."""
-    resolved = WeeklyContext(spark, data_dir).resolved
-    return resolved.select(
-        F.concat(F.lit("week_"), F.date_format("week_start", "yyyy-MM-dd")).alias("week_run_id"), "*")

@@ -94,10 +94,11 @@ def signal_history_path(spark, data_dir, table: str) -> str:
 
 
 def run_rank_signals(spark, data_dir):
-    """Ranked signals of every reported week; the signal history gets these rows (a replay)."""
+    """Ranked signals of every reported week, applied to the stored signal history (all weeks run)."""
     ctx = _ctx(spark, data_dir)
     ranked = ctx.ranked.select(*SIGNAL_COLUMNS, F.col("signal_rank").cast("int").alias("signal_rank"))
-    return ranked
+    return store.apply_run(spark, signal_history_path(spark, data_dir, "signals"), ranked,
+                           ctx.weeks.filter(F.col("week_idx") > 1).select("week_start"), mode="week")
 
 
 def run_top_signals(spark, data_dir):
@@ -250,15 +251,10 @@ def weekly_replay(spark: SparkSession, data_dir: str, mode: str = "replay", week
         weeks_run = weeks_run.filter(F.col("week_start") == F.lit(week).cast("date"))
 
     def only_run(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(weeks_run), "week_start", "left_semi")
+        return df.join(F.broadcast(weeks_run), "week_start", "left_semi").select(*df.columns)
 
     write_week_documents(only_run(ctx.payloads).select("week_start", "payload_json"), os.path.join(root, "payloads"))
-    runs = only_run(ctx.run_rows(mode))
-    hist = os.path.join(root, "history")
-    store.apply_run(spark, os.path.join(hist, "runs"), runs, weeks_run, mode)
-    from weekscope.operators.history import signal_rows
-    store.apply_run(spark, os.path.join(hist, "signals"), only_run(signal_rows(ctx.ranked)), weeks_run, mode)
-    store.apply_run(spark, os.path.join(hist, "metric_snapshots"), only_run(ctx.snapshots), weeks_run, mode)
+    record_history(ctx, weeks_run, mode, os.path.join(root, "history"))
 
     kpi = ctx.kpi_comparison.groupBy("week_start").agg(
         *[F.max(F.when(F.col("kpi") == k, F.col(c))).alias(a) for k, c, a in (
@@ -285,11 +281,28 @@ def run_weekly_replay(spark, data_dir):
     return weekly_replay(spark, data_dir, "replay")
 
 
+def record_history(ctx: WeeklyContext, weeks_run: DataFrame, mode: str, root: str) -> DataFrame:
+    """Replaces the run, signal and snapshot rows of the weeks run; a replay starts from empty tables.
+
+    Returns the new version of the run table.
+    """
+    spark = ctx.spark
+
+    def only_run(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(weeks_run), "week_start", "left_semi").select(*df.columns)
+
+    runs = store.apply_run(spark, os.path.join(root, "runs"), only_run(ctx.run_rows(mode)), weeks_run, mode)
+    store.apply_run(spark, os.path.join(root, "signals"), only_run(history.signal_rows(ctx.ranked)), weeks_run, mode)
+    store.apply_run(spark, os.path.join(root, "metric_snapshots"), only_run(ctx.snapshots), weeks_run, mode)
+    return runs
+
+
 def run_run_log(spark, data_dir, mode: str = "replay"):
-    """Run rows of every reported week, applied to the stored run history."""
+    """Run rows of every reported week after recording the run, signal and snapshot history."""
     ctx = _ctx(spark, data_dir)
-    runs = ctx.run_rows(mode)
-    return store.apply_run(spark, signal_history_path(spark, data_dir, "runs"), runs, runs.select("week_start"), mode)
+    weeks_run = ctx.weeks.filter(F.col("week_idx") > 1).select("week_start")
+    root = os.path.join(dataset_store(spark, data_dir), "history")
+    return record_history(ctx, weeks_run, mode, root)
 
 
 def run_upsert_history(spark, data_dir):
