@@ -18,8 +18,13 @@ SESSION_PARAMS = {
 
 
 def param_entry(key: str, params: str = "event_params") -> Column:
-    """The first parameter entry with this key, NULL when the key is absent."""
-    return F.get(F.filter(F.col(params), lambda p: p["key"] == F.lit(key)), 0)
+    """The first parameter entry with this key, NULL when the key is absent.
+
+    The position comes from ``array_position`` over the array of keys, so the lookup is a native
+    expression (no lambda) and stays inside whole-stage code generation.
+    """
+    bag = F.col(params)
+    return F.get(bag, F.array_position(bag["key"], F.lit(key)) - 1)
 
 
 def param(key: str, slot: str, params: str = "event_params") -> Column:

@@ -153,20 +153,21 @@ def segment_sizes(features: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segments(features: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Customer segments at each reported week's Sunday."""
-    sizes = segment_sizes(features)
+def rfm_segments(features: DataFrame, weeks: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Customer segments at each reported week's Sunday (``sizes``: precomputed :func:`segment_sizes`)."""
+    sizes = segment_sizes(features) if sizes is None else sizes
     reported = reported_weeks(weeks).select("week_start", F.date_add("week_start", 6).alias("as_of"))
     return sizes.join(F.broadcast(reported), "as_of").select(
         "week_start", "segment", "customers", "revenue_to_date", "avg_spend", "avg_recency_days", "avg_orders",
         "threshold", "segment_order", "description")
 
 
-def rfm_movement(features: DataFrame, weeks: DataFrame) -> DataFrame:
+def rfm_movement(features: DataFrame, weeks: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Segment sizes against the previous complete week's Sunday, each with its own threshold."""
-    sizes = segment_sizes(features).select(F.date_sub("as_of", 6).alias("week_start"), "segment", "customers")
-    current = rfm_segments(features, weeks).select("week_start", "segment", "customers")
-    paired = with_previous(current, sizes, weeks, ["segment"], how="left")
+    sizes = segment_sizes(features) if sizes is None else sizes
+    current = rfm_segments(features, weeks, sizes).select("week_start", "segment", "customers")
+    by_week = sizes.select(F.date_sub("as_of", 6).alias("week_start"), "segment", "customers")
+    paired = with_previous(current, by_week, weeks, ["segment"], how="left")
     prev = F.coalesce(F.col("prev_customers"), F.lit(0)).cast("long")
     return paired.select("week_start", "segment", "customers", prev.alias("customers_previous_week"),
                          (F.col("customers") - prev).alias("customers_change"))

@@ -43,9 +43,11 @@ def named_products(weekly_products: DataFrame, weeks: DataFrame) -> DataFrame:
     return week_vs_previous(per_name, weeks, "item_name", NAME_MEASURES)
 
 
-def product_movers(weekly_products: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def product_movers(weekly_products: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES,
+                   named: DataFrame | None = None) -> DataFrame:
     """Top gaining and declining products by revenue among those with material revenue."""
-    m = named_products(weekly_products, weeks).withColumn(
+    named = named_products(weekly_products, weeks) if named is None else named
+    m = named.withColumn(
         "revenue_delta", F.round(F.col("item_revenue_cur") - F.col("item_revenue_prev"), 2))
     material = m.filter((F.col("item_revenue_cur") >= rules.movers_min_revenue) | (F.col("item_revenue_prev") >= rules.movers_min_revenue))
     kind = F.when(F.col("revenue_delta") > 0, F.lit("gainers")).when(F.col("revenue_delta") < 0, F.lit("decliners"))
@@ -63,9 +65,10 @@ def view_threshold(named: DataFrame, rules: Rules = DEFAULT_RULES, exact: bool =
     return quantile(named, ["week_start"], "views_cur", rules.low_conversion_quantile, out="p90_views", count_col="names")
 
 
-def low_conversion_products(weekly_products: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def low_conversion_products(weekly_products: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES,
+                            named: DataFrame | None = None) -> DataFrame:
     """Much-viewed products with the lowest view-to-purchase share, with a tracking flag."""
-    named = named_products(weekly_products, weeks)
+    named = named_products(weekly_products, weeks) if named is None else named
     threshold = view_threshold(named, rules).select(
         "week_start", F.greatest(F.lit(rules.low_conversion_min_views), F.col("p90_views")).alias("min_views"))
     cand = named.join(F.broadcast(threshold), "week_start").filter(F.col("views_cur") >= F.col("min_views"))

@@ -83,7 +83,7 @@ class WeeklyContext:
 
     @cached_property
     def completeness(self) -> DataFrame:
-        return marts.field_completeness(self.sessions, self.product_daily)
+        return self._keep(marts.field_completeness(self.sessions, self.product_daily))
 
     # KPIs
     @cached_property
@@ -156,21 +156,29 @@ class WeeklyContext:
     def rfm_features(self) -> DataFrame:
         return self._keep(customers.rfm_features(self.transactions, self.weeks, self.rules))
 
+    @cached_property
+    def rfm_sizes(self) -> DataFrame:
+        return self._keep(customers.segment_sizes(self.rfm_features))
+
     @cached_property
     def rfm_segments(self) -> DataFrame:
-        return customers.rfm_segments(self.rfm_features, self.weeks)
+        return customers.rfm_segments(self.rfm_features, self.weeks, self.rfm_sizes)
 
     @cached_property
     def rfm_movement(self) -> DataFrame:
-        return customers.rfm_movement(self.rfm_features, self.weeks)
+        return customers.rfm_movement(self.rfm_features, self.weeks, self.rfm_sizes)
+
+    @cached_property
+    def named_products(self) -> DataFrame:
+        return self._keep(products.named_products(self.weekly_products, self.weeks))
 
     @cached_property
     def product_movers(self) -> DataFrame:
-        return products.product_movers(self.weekly_products, self.weeks, self.rules)
+        return products.product_movers(self.weekly_products, self.weeks, self.rules, self.named_products)
 
     @cached_property
     def low_conversion(self) -> DataFrame:
-        return products.low_conversion_products(self.weekly_products, self.weeks, self.rules)
+        return products.low_conversion_products(self.weekly_products, self.weeks, self.rules, self.named_products)
 
     @cached_property
     def categories(self) -> DataFrame:
