@@ -31,15 +31,16 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
         F.col("_br")[0].alias("_lo_v"), F.col("_br")[1].alias("_hi_v"),
         (F.lit(q) * (F.col(count_col) - 1)).alias("_h"),
     ).withColumn("_r_lo", F.floor("_h")).withColumn("_r_hi", F.ceil("_h"))
-    # Groups are as many as the output rows (weeks or dates here), so the stats side stays small.
-    bounded = vals.join(stats, keys)
+    # One stats row per group (a week or an as-of date here): broadcast, so that no shuffle puts a
+    # whole group of values into one task.
+    bounded = vals.join(F.broadcast(stats), keys)
     check = bounded.groupBy(*keys).agg(
         F.count_if(F.col("_v") < F.col("_lo_v")).alias("_below"),
         F.count_if(F.col("_v") <= F.col("_hi_v")).alias("_upto"),
         F.max("_r_lo").alias("_lo_rank"),
         F.max("_r_hi").alias("_hi_rank"),
     ).select(*keys, "_below", ((F.col("_below") <= F.col("_lo_rank")) & (F.col("_upto") > F.col("_hi_rank"))).alias("_ok"))
-    inside = bounded.join(check, keys).filter(
+    inside = bounded.join(F.broadcast(check), keys).filter(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v"))))
     offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
     ranked = inside.withColumn(

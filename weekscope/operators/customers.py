@@ -98,9 +98,13 @@ def buyer_snapshots(tx: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
-def rfm_features(tx: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, exact: bool = True) -> DataFrame:
-    """Per buyer and complete-week Sunday: recency, orders, spend and the high-value threshold."""
-    snaps = buyer_snapshots(tx, weeks)
+def rfm_features(tx: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, exact: bool = True,
+                 snaps: DataFrame | None = None) -> DataFrame:
+    """Per buyer and complete-week Sunday: recency, orders, spend and the high-value threshold.
+
+    ``snaps`` may be a materialized :func:`buyer_snapshots`; the exact quantile reads it several times.
+    """
+    snaps = buyer_snapshots(tx, weeks) if snaps is None else snaps
     quantile = exact_quantile if exact else approx_quantile
     thresholds = quantile(snaps, ["as_of"], "spend", rules.rfm_high_value_quantile, out="threshold", count_col="buyers")
     return snaps.join(thresholds.select("as_of", "threshold"), "as_of").withColumn(

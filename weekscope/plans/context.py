@@ -152,9 +152,13 @@ class WeeklyContext:
     def purchaser_mix(self) -> DataFrame:
         return customers.purchaser_mix(self.transactions, self.weeks)
 
+    @cached_property
+    def buyer_snapshots(self) -> DataFrame:
+        return self._keep(customers.buyer_snapshots(self.transactions, self.weeks))
+
     @cached_property
     def rfm_features(self) -> DataFrame:
-        return self._keep(customers.rfm_features(self.transactions, self.weeks, self.rules))
+        return self._keep(customers.rfm_features(self.transactions, self.weeks, self.rules, snaps=self.buyer_snapshots))
 
     @cached_property
     def rfm_sizes(self) -> DataFrame:
