@@ -124,7 +124,8 @@ def resolve_attempts(assessed: DataFrame) -> DataFrame:
 
 def score_briefs(resolved: DataFrame, payloads: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """Scores each chosen brief: trust (first-try pass, invented numbers), format, tracking, placeholders, calendar."""
-    chosen = resolved.join(fallbacks.select("week_start", F.col("brief").alias("fallback_brief")), "week_start", "left").withColumn(
+    # Fallbacks and report context are one row per week (bounded by the calendar): broadcast.
+    chosen = resolved.join(F.broadcast(fallbacks.select("week_start", F.col("brief").alias("fallback_brief"))), "week_start", "left").withColumn(
         "brief", F.coalesce(F.col("validated_brief").cast(BRIEF_TYPE), F.col("fallback_brief")))
     flagged = (
         F.exists(F.col("anomalies.risks"), lambda a: F.coalesce(a["check_tracking"], F.lit(False)))
@@ -132,7 +133,7 @@ def score_briefs(resolved: DataFrame, payloads: DataFrame, fallbacks: DataFrame)
         | F.exists(F.col("products.high_interest_low_conversion"), lambda a: F.coalesce(a["check_tracking"], F.lit(False)))
     )
     ctx = payloads.select("week_start", flagged.alias("tracking_flagged"), F.col("calendar_events.this_week").alias("events"))
-    joined = chosen.join(ctx, "week_start", "left")
+    joined = chosen.join(F.broadcast(ctx), "week_start", "left")
     text = F.lower(F.to_json("brief"))
     respected = F.exists(F.col("brief.actions"), lambda a: a["owner"] == "Analytics & tracking") | F.exists(
         F.coalesce(F.col("brief.data_caveats"), F.array().cast("array<string>")), lambda c: F.contains(F.lower(c), F.lit("track")))

@@ -107,7 +107,8 @@ def rfm_features(tx: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES,
     snaps = buyer_snapshots(tx, weeks) if snaps is None else snaps
     quantile = exact_quantile if exact else approx_quantile
     thresholds = quantile(snaps, ["as_of"], "spend", rules.rfm_high_value_quantile, out="threshold", count_col="buyers")
-    return snaps.join(thresholds.select("as_of", "threshold"), "as_of").withColumn(
+    # One threshold per as-of date: broadcast, so that no week's buyers are shuffled into one task.
+    return snaps.join(F.broadcast(thresholds.select("as_of", "threshold")), "as_of").withColumn(
         "high", F.col("spend") >= F.col("threshold"))
 
 

@@ -187,7 +187,8 @@ def run_report_rows(spark, data_dir):
     from weekscope.operators import briefs
     ctx = _ctx(spark, data_dir)
     primary = briefs.best_model(ctx.resolved).select("model")
-    chosen = ctx.resolved.join(primary, "model").join(ctx.fallbacks.select("week_start", F.col("brief").alias("fb")), "week_start", "left")
+    chosen = ctx.resolved.join(F.broadcast(primary), "model").join(
+        F.broadcast(ctx.fallbacks.select("week_start", F.col("brief").alias("fb"))), "week_start", "left")
     caveats = chosen.select("week_start", F.coalesce(
         F.col("validated_brief.data_caveats"), F.col("fb.data_caveats")).alias("data_caveats")).groupBy("week_start").agg(
         F.first("data_caveats", ignorenulls=True).alias("data_caveats"))
@@ -220,8 +221,10 @@ def run_week_sections(spark, data_dir):
     trend = ctx.run_rows().select(F.lit(1).alias("_one"), F.struct("week_start", "revenue", "revenue_change_pct", "n_critical", "n_warning", "headline").alias("r")).groupBy("_one").agg(
         F.sort_array(F.collect_list("r")).alias("trend"))
     fallback = ctx.fallbacks.select("week_start", F.col("brief_json").alias("fallback_json"))
+    # Report records, the trend and fallbacks are one row per week (bounded lists each): broadcast.
     joined = (matched.withColumn("_dim", dim).withColumn("_one", F.lit(1))
-              .join(p, "week_start", "left").join(F.broadcast(trend), "_one", "left").join(fallback, "week_start", "left"))
+              .join(F.broadcast(p), "week_start", "left").join(F.broadcast(trend), "_one", "left")
+              .join(F.broadcast(fallback), "week_start", "left"))
     section = F.col("section")
     body = (
         F.when(section == "kpis", F.to_json(F.struct("calendar_events", "kpis", "funnel")))
@@ -314,7 +317,7 @@ def run_upsert_history(spark, data_dir):
     all_weeks = ctx.weeks.filter(F.col("week_idx") > 1).select("week_start")
     store.apply_run(spark, path, rows, all_weeks, mode="replay")
     latest = all_weeks.agg(F.max("week_start").alias("week_start"))
-    rerun = rows.join(latest, "week_start", "left_semi")
+    rerun = rows.join(F.broadcast(latest), "week_start", "left_semi").select(*rows.columns)
     return store.apply_run(spark, path, rerun, latest, mode="week")
 
 
