@@ -182,6 +182,11 @@ SELECT *, {", ".join(f"{_rate_sql(n, d, m)} AS {name}" for name, (n, d, m) in RA
 FROM ({WEEKLY_DIMENSIONS_SQL})
 """
 
+KPI_RATES_REPORT_SQL = f"""
+SELECT week_start, dimension, dimension_value, sessions, revenue, {", ".join(RATE_DEFS)}
+FROM ({KPI_RATES_SQL})
+"""
+
 COMPLETE_WEEKS_SQL = f"""
 SELECT week_start, CAST(row_number() OVER (ORDER BY week_start) AS INTEGER) AS week_idx,
   lag(week_start) OVER (ORDER BY week_start) AS prev_week

@@ -16,6 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _STORE_CONF = "spark.weekscope.store"
+# Version of the stored tables' and stream states' layout. Stored marts, history and streaming
+# checkpoints live under a folder named with it, so a release that changes a layout starts fresh
+# instead of resuming from state it cannot read.
+LAYOUT_VERSION = 2
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -48,7 +52,7 @@ def store_root(spark: SparkSession) -> str:
 def dataset_store(spark: SparkSession, data_dir: str) -> str:
     """Stored tables of one input dataset, keyed by its location."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(store_root(spark), f"data-{key}")
+    return os.path.join(store_root(spark), f"data-{key}-layout{LAYOUT_VERSION}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
