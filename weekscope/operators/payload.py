@@ -138,9 +138,11 @@ def weekly_payload(weeks: DataFrame, kpi_cmp: DataFrame, funnel_cmp: DataFrame,
         "week_start", F.struct(F.coalesce("fields", F.array()).alias("fields"),
                                F.coalesce("notes", F.array().cast("array<string>")).alias("notes")).alias("data_quality"))
 
+    # Every section has one row per reported week holding bounded lists (top-n signals, segments,
+    # products, seven customer segments), so each is broadcast into the weekly record.
     out = run
     for part in [cal, kpis, funnel, anomalies, *seg_tables, customers, products, quality]:
-        out = out.join(part, "week_start", "left")
+        out = out.join(F.broadcast(part), "week_start", "left")
     sections = ["run", "calendar_events", "kpis", "funnel", "anomalies", "channels", "devices", "countries", "campaigns",
                 "customers", "products", "data_quality"]
     out = out.select("week_start", *[F.col(s) for s in sections])
