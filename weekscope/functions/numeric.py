@@ -19,11 +19,6 @@ def ratio(num: Column, den: Column, mult: float = 1.0) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double") * mult)
 
 
-def round_to(c: Column, places: int) -> Column:
-    """Half-up rounding of a double, keeping NULL."""
-    return F.round(c, places)
-
-
 def signed_1dp(c: Column) -> Column:
     """A number as signed text with one decimal, such as ``+12.5`` or ``-3.0``."""
     return F.format_string("%+.1f", F.round(c, 1))

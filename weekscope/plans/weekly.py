@@ -10,9 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from weekscope.operators import customers, history, products
+from weekscope.operators import customers, history, products, signals
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources import history as store
 from weekscope.sources.sinks import read_csv, read_week_documents, write_csv, write_week_documents
@@ -82,7 +81,7 @@ def run_signal_severity(spark, data_dir):
 
 
 def run_tracking_flags(spark, data_dir):
-    return _ctx(spark, data_dir).severities.select("week_start", "dimension", "dimension_value", "metric", "check_tracking")
+    return signals.tracking_flags(_ctx(spark, data_dir).severities)
 
 
 def run_traffic_revenue_divergence(spark, data_dir):
@@ -331,12 +330,3 @@ def run_payload_json_roundtrip(spark, data_dir, which="all"):
 
 def run_summary_csv_roundtrip(spark, data_dir):
     return weekly_replay(spark, data_dir, "replay").select("week_start", "revenue", "headline", "events")
-
-
-REPLAY_SCHEMA = T.StructType([
-    T.StructField("week_start", T.DateType()), T.StructField("revenue", T.DoubleType()),
-    T.StructField("revenue_change_pct", T.DoubleType()), T.StructField("sessions", T.DoubleType()),
-    T.StructField("conversion_rate", T.DoubleType()),
-    *[T.StructField(c, T.LongType()) for c in ("critical", "warning", "watch", "upside_signals")],
-    T.StructField("events", T.StringType()), T.StructField("headline", T.StringType()),
-])
