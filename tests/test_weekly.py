@@ -91,3 +91,19 @@ def test_payload_round_trip(spark, sf_dir):
         return sorted((r.week_start, r.doc) for r in df.select("week_start", F.to_json(F.struct(*sections)).alias("doc")).collect())
 
     assert as_text(docs) == as_text(direct)
+
+
+def test_mart_cache_follows_the_export(spark, sf_dir):
+    data = tempfile.mkdtemp(prefix="export-")
+    events = spark.read.parquet(os.path.join(sf_dir, "ga_events.parquet"))
+    first, second = events.filter("event_date < '20251001'"), events.filter("event_date >= '20251001'")
+    first.write.parquet(os.path.join(data, "ga_events.parquet", "part=1"))
+    before = WeeklyContext(spark, data).sessions.count()
+    again = WeeklyContext(spark, data).sessions.count()
+    assert before == again
+    # A new export file arrives: the cached visits must not be reused.
+    second.write.parquet(os.path.join(data, "ga_events.parquet", "part=2"))
+    after = WeeklyContext(spark, data).sessions
+    from weekscope.operators import sessions as se
+    from weekscope.sources.readers import scan_events
+    assert after.count() == se.sessions(scan_events(spark, data)).count() > before

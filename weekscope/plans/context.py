@@ -8,6 +8,7 @@ so a report plan does not re-derive them once per section.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,41 @@ from weekscope.operators import briefs, customers, grounding, history, kpis, mar
 from weekscope.operators import events as ev
 from weekscope.operators import sessions as se
 from weekscope.sources.readers import read_table, scan_events
-from weekscope.storage import materialize
+from weekscope.storage import cached_table, dataset_store, input_fingerprint, materialize
 
 
 class WeeklyContext:
-    """Lazily built marts and weekly tables of one event export (optionally one ``yyyyMMdd`` range)."""
+    """Lazily built marts and weekly tables of one event export (optionally one ``yyyyMMdd`` range).
+
+    With ``reuse_marts`` (the default) the marts built from the raw export (visits, order facts,
+    product days) are stored under a fingerprint of the export's files and the date range, and later
+    jobs over the same, unchanged export read them instead of rescanning it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
-                 rules: Rules = DEFAULT_RULES, persist: bool = True):
+                 rules: Rules = DEFAULT_RULES, persist: bool = True, reuse_marts: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.start = start
         self.end = end
         self.rules = rules
         self.persist = persist
+        self.reuse_marts = reuse_marts and persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.persist else df
 
+    @cached_property
+    def _mart_folder(self) -> str:
+        key = f"{input_fingerprint(self.events)}-{self.start or ''}-{self.end or ''}"
+        return os.path.join(dataset_store(self.spark, self.data_dir), "mart-cache", key)
+
+    def _mart(self, name: str, build) -> DataFrame:
+        """A mart built from the raw export, reused while the export is unchanged."""
+        if not self.reuse_marts:
+            return self._keep(build())
+        return cached_table(self.spark, os.path.join(self._mart_folder, name), build)
+
     # Raw inputs
     @cached_property
     def events(self) -> DataFrame:
@@ -55,11 +73,11 @@ class WeeklyContext:
     # Marts
     @cached_property
     def sessions(self) -> DataFrame:
-        return self._keep(se.sessions(self.events))
+        return self._mart("sessions", lambda: se.sessions(self.events))
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._keep(ev.fct_transactions(self.events))
+        return self._mart("fct_transactions", lambda: ev.fct_transactions(self.events))
 
     @cached_property
     def weekly(self) -> DataFrame:
@@ -75,7 +93,7 @@ class WeeklyContext:
 
     @cached_property
     def product_daily(self) -> DataFrame:
-        return self._keep(marts.product_daily(self.events))
+        return self._mart("product_daily", lambda: marts.product_daily(self.events))
 
     @cached_property
     def weekly_products(self) -> DataFrame:

@@ -128,7 +128,7 @@ def build_models(spark: SparkSession, data_dir: str, start: str | None = None, e
     Visits are built first and materialized, so the four tables that read them never rescan the export.
     ``bytes_read`` is the size of the files each table's plan scans (the export or the materialized visits).
     """
-    ctx = WeeklyContext(spark, data_dir, start, end)
+    ctx = WeeklyContext(spark, data_dir, start, end, reuse_marts=False)
     root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
     rows = []
     for table in MODEL_TABLES:
@@ -158,7 +158,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, refresh: bool = False, out
     halfway resumes by rebuilding exactly the marts it had not finished.
     """
     root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
-    ctx = WeeklyContext(spark, data_dir)
+    ctx = WeeklyContext(spark, data_dir, reuse_marts=not refresh)
     tables, rows = {}, []
     for mart in WEEKLY_MARTS:
         path = os.path.join(root, mart)

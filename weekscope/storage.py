@@ -19,7 +19,7 @@ _STORE_CONF = "spark.weekscope.store"
 # Version of the stored tables' and stream states' layout. Stored marts, history and streaming
 # checkpoints live under a folder named with it, so a release that changes a layout starts fresh
 # instead of resuming from state it cannot read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -55,6 +55,47 @@ def dataset_store(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(store_root(spark), f"data-{key}-layout{LAYOUT_VERSION}")
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a DataFrame scans: path, size and modification time of each.
+
+    Appending, replacing or removing export files changes it, so tables cached under it are rebuilt.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{f}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
+def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    done = [s.getPath() for s in fs.listStatus(hpath) if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+    return sorted(p.toString() for p in done)
+
+
+def cached_table(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The table stored under ``folder``, built by ``build()`` and stored first when no complete copy exists.
+
+    Each writer stores into its own sub-folder, and only copies whose write finished are read, so two
+    jobs building the same table at once, or a job stopped halfway, never leave a partial table behind.
+    """
+    copies = _complete_copies(spark, folder)
+    if not copies:
+        df = build()
+        target = os.path.join(folder, uuid.uuid4().hex)
+        df.write.parquet(target)
+        return spark.read.schema(df.schema).parquet(target)
+    return spark.read.parquet(copies[0])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
