@@ -8,6 +8,7 @@ so a report plan does not re-derive them once per section.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cached_property
 
@@ -53,6 +54,17 @@ class WeeklyContext:
             return self._keep(build())
         return cached_table(self.spark, os.path.join(self._mart_folder, name), build)
 
+    @cached_property
+    def _rules_key(self) -> str:
+        return hashlib.sha1(repr(self.rules).encode()).hexdigest()[:12]
+
+    def _weekly_table(self, name: str, build, calendar: bool = False) -> DataFrame:
+        """A weekly table, reused while the export, the rules and (if read) the calendar are unchanged."""
+        if not self.reuse_marts:
+            return self._keep(build())
+        key = f"{name}-{self._rules_key}" + (f"-{input_fingerprint(self.calendar)}" if calendar else "")
+        return cached_table(self.spark, os.path.join(self._mart_folder, key), build)
+
     # Raw inputs
     @cached_property
     def events(self) -> DataFrame:
@@ -81,7 +93,7 @@ class WeeklyContext:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return self._keep(marts.weekly_dimensions(self.sessions))
+        return self._mart("weekly_dimensions", lambda: marts.weekly_dimensions(self.sessions))
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -151,7 +163,7 @@ class WeeklyContext:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return self._keep(signals.rank_signals(self.severities, self.divergence, self.rules))
+        return self._weekly_table("ranked_signals", lambda: signals.rank_signals(self.severities, self.divergence, self.rules))
 
     @cached_property
     def top_signals(self) -> DataFrame:
@@ -209,8 +221,11 @@ class WeeklyContext:
     # Report record and history
     @cached_property
     def payloads(self) -> DataFrame:
+        return self._weekly_table("weekly_payloads", self._build_payloads, calendar=True)
+
+    def _build_payloads(self) -> DataFrame:
         rfm = self.rfm_segments.join(self.rfm_movement.drop("customers"), ["week_start", "segment"], "left")
-        return self._keep(payload.weekly_payload(
+        return (payload.weekly_payload(
             self.weeks, self.kpi_comparison, self.funnel_comparison, self.funnel_leak, self.top_signals,
             self.signal_counts, self.top_segments, self.purchaser_mix, rfm, self.product_movers,
             self.low_conversion, self.categories, self.completeness, self.quality_notes, self.calendar_events))
