@@ -14,7 +14,7 @@ from weekscope.operators import sessions as se
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources.readers import scan_events
 from weekscope.sources.sinks import write_table
-from weekscope.storage import dataset_store
+from weekscope.storage import dataset_store, listed_files
 
 MODEL_TABLES = ["sessions", "fct_transactions", "dim_users", "daily_metrics", "product_daily",
                 "field_completeness", "weekly_dimensions"]
@@ -113,12 +113,9 @@ def run_approx_weekly_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def bytes_read(spark: SparkSession, df: DataFrame) -> int:
     """Total size of the files a DataFrame scans (after partition pruning)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    wanted = {jvm.org.apache.hadoop.fs.Path(f).toUri().getPath() for f in df.inputFiles()}
+    files = listed_files(spark, sorted({os.path.dirname(p) for p in wanted}))
+    return sum(files.get(p, (0, 0))[0] for p in wanted)
 
 
 def build_models(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,

@@ -55,6 +55,27 @@ def dataset_store(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(store_root(spark), f"data-{key}-layout{LAYOUT_VERSION}")
 
 
+def listed_files(spark: SparkSession, paths) -> dict[str, tuple[int, int]]:
+    """Size and modification time of the files directly in the given folders, from bulk listings.
+
+    One listing per directory (not one call per file), so the cost on the driver stays small for an
+    export of many thousands of files.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for root in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(root)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            continue
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isFile() and not name.startswith((".", "_")):
+                out[status.getPath().toUri().getPath()] = (status.getLen(), status.getModificationTime())
+    return out
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """A digest of the files a DataFrame scans: path, size and modification time of each.
 
@@ -62,12 +83,13 @@ def input_fingerprint(df: DataFrame) -> str:
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    wanted = {jvm.org.apache.hadoop.fs.Path(f).toUri().getPath() for f in df.inputFiles()}
+    parents = {os.path.dirname(p) for p in wanted}
+    files = listed_files(spark, sorted(parents))
     digest = hashlib.sha1()
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{f}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    for path in sorted(wanted):
+        size, mtime = files.get(path, (-1, -1))
+        digest.update(f"{path}|{size}|{mtime}\n".encode())
     return digest.hexdigest()[:16]
 
 
