@@ -42,3 +42,16 @@ def test_calendar_events(ctx, duck):
 
 def test_quality_notes(ctx, duck):
     assert_same_rows(ctx.quality_notes, kpis.QUALITY_NOTES_SQL, duck)
+
+
+def test_metric_snapshots_and_trend(ctx, duck):
+    from weekscope.operators import history
+    assert_same_rows(ctx.snapshots, history.METRIC_SNAPSHOTS_SQL, duck)
+    assert_same_rows(history.metric_trend(ctx.snapshots, "revenue"), history.METRIC_TREND_REVENUE_SQL, duck)
+    assert history.metric_trend(ctx.snapshots, "no_such_metric").count() == 0
+
+
+def test_nearest_week_matches_sql(ctx, duck):
+    from weekscope.operators import history
+    got = history.nearest_week(ctx.requests, ctx.weeks).select("request_id", "week_text", "week_start")
+    assert_same_rows(got, history.NEAREST_WEEK_SQL, duck)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekscope.config import DEFAULT_RULES, REPORT_KPI_ROWS, SNAPSHOT_METRICS, Rules
-from weekscope.operators.kpis import reported_weeks
+from weekscope.operators.kpis import COMPLETE_WEEKS_SQL, KPI_RATES_SQL, reported_weeks
 from weekscope.operators.signals import metric_label
 
 
@@ -154,3 +154,32 @@ def signal_rows(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         F.concat(F.lit("week_"), F.date_format("week_start", "yyyy-MM-dd")).alias("run_id"), "*",
         metric_label(F.col("metric")).alias("metric_label"))
+
+
+# Reference SQL (DuckDB) of the history views, used by the tests; reads the ga_events and
+# lookup_requests views.
+METRIC_SNAPSHOTS_SQL = f"""
+SELECT week_start, dimension, dimension_value, metric, value FROM (
+  SELECT week_start, dimension, dimension_value,
+    {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in SNAPSHOT_METRICS)}
+  FROM ({KPI_RATES_SQL}) WHERE sessions >= 100
+) UNPIVOT (value FOR metric IN ({", ".join(SNAPSHOT_METRICS)}))
+WHERE value IS NOT NULL
+"""
+
+METRIC_TREND_REVENUE_SQL = f"""
+SELECT week_start, metric, value FROM ({METRIC_SNAPSHOTS_SQL}) WHERE dimension = 'total' AND metric = 'revenue'
+"""
+
+NEAREST_WEEK_SQL = f"""
+WITH w AS (SELECT week_start FROM ({COMPLETE_WEEKS_SQL}) WHERE week_idx > 1),
+r AS (SELECT request_id, week_text, try_strptime(substr(week_text, 1, 10), '%Y-%m-%d')::DATE AS d FROM lookup_requests
+      WHERE week_text IS NULL OR length(week_text) < 10 OR regexp_full_match(substr(week_text, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+      UNION ALL
+      SELECT request_id, week_text, NULL FROM lookup_requests
+      WHERE NOT (week_text IS NULL OR length(week_text) < 10 OR regexp_full_match(substr(week_text, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')))
+SELECT request_id, week_text,
+  CASE WHEN d IS NULL THEN (SELECT max(week_start) FROM w)
+       ELSE coalesce((SELECT max(week_start) FROM w WHERE week_start <= d), (SELECT min(week_start) FROM w)) END AS week_start
+FROM r
+"""
