@@ -55,3 +55,7 @@ def test_low_conversion_products(ctx, duck):
 
 def test_category_revenue(ctx, duck):
     assert_same_rows(ctx.categories, products.CATEGORY_REVENUE_SQL, duck)
+
+
+def test_rfm_movement_matches_sql(ctx, duck):
+    assert_same_rows(ctx.rfm_movement, customers.RFM_MOVEMENT_SQL, duck)

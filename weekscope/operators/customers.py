@@ -260,3 +260,24 @@ CROSS JOIN names n
 LEFT JOIN s ON s.as_of = d.as_of AND s.segment = n.segment
 GROUP BY d.as_of, n.segment, d.threshold
 """
+
+RFM_MOVEMENT_SQL = f"""
+WITH f AS ({RFM_FEATURES_SQL}), w AS ({_WEEKS_SQL}),
+s AS (
+  SELECT as_of, CASE
+    WHEN orders >= 2 AND recency_days <= 30 AND high THEN 'champions'
+    WHEN orders >= 2 AND recency_days <= 60 THEN 'loyal'
+    WHEN high AND recency_days > 45 THEN 'at_risk_high_value'
+    WHEN orders = 1 AND recency_days <= 30 AND high THEN 'new_high_value'
+    WHEN orders = 1 AND recency_days <= 30 THEN 'new'
+    WHEN recency_days > 60 THEN 'dormant'
+    ELSE 'one_time_lapsing' END AS segment
+  FROM f
+),
+sizes AS (SELECT as_of, segment, count(*) AS c FROM s GROUP BY ALL),
+cur AS (SELECT week_start, segment, customers FROM ({RFM_SEGMENTS_SQL}))
+SELECT cur.week_start, cur.segment, cur.customers, coalesce(p.c, 0) AS customers_previous_week,
+  cur.customers - coalesce(p.c, 0) AS customers_change
+FROM cur JOIN w ON w.week_start = cur.week_start
+LEFT JOIN sizes p ON p.as_of = w.prev_week + 6 AND p.segment = cur.segment
+"""
