@@ -63,8 +63,8 @@ def test_summary_csv_round_trip_keeps_odd_text(spark):
             (D(2025, 9, 22), 0.0, None, None)]
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "summary")
-    write_csv(df, path)
-    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    version = write_csv(df, path)
+    assert len([f for f in os.listdir(version) if f.endswith(".csv")]) == 1
     back = read_csv(spark, path, schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
@@ -73,14 +73,18 @@ def test_week_documents_round_trip(spark):
     schema = "week_start date, kpis map<string,struct<current:double,previous:double>>, notes array<string>"
     df = spark.createDataFrame([(D(2025, 9, 8), {"revenue": (1.5, 2.0)}, ["a, b"]), (D(2025, 9, 15), {"revenue": (3.0, None)}, [])], schema)
     path = os.path.join(tempfile.mkdtemp(prefix="docs-"), "payloads")
-    write_week_documents(df, path)
-    assert sorted(d for d in os.listdir(path) if d.startswith("week_start=")) == ["week_start=2025-09-08", "week_start=2025-09-15"]
+    version = write_week_documents(df, path)
+    assert sorted(d for d in os.listdir(version) if d.startswith("week_start=")) == ["week_start=2025-09-08", "week_start=2025-09-15"]
     all_back = read_week_documents(spark, path, df.schema, "all")
     assert sorted(all_back.select(*df.columns).collect(), key=str) == sorted(df.collect(), key=str)
     latest = read_week_documents(spark, path, df.schema, "latest").collect()
     assert [r.week_start for r in latest] == [D(2025, 9, 15)]
     listed = read_week_documents(spark, path, df.schema, ["2025-09-08"]).collect()
     assert [r.week_start for r in listed] == [D(2025, 9, 8)]
+    # A rewrite becomes the current version; the earlier one stays untouched.
+    write_week_documents(df.filter("week_start = date'2025-09-08'"), path)
+    assert [r.week_start for r in read_week_documents(spark, path, df.schema, "all").collect()] == [D(2025, 9, 8)]
+    assert os.path.isdir(version)
 
 
 def test_search_signals_filters_and_limit(spark):

@@ -30,7 +30,8 @@ def test_single_week_run_equals_its_replay_row(spark, sf_dir):
     assert one == [replay[some_week]]
     none = weekly.weekly_replay(spark, sf_dir, "week", week="2025-10-13", out_dir=os.path.join(root, "d")).collect()
     assert none == []
-    docs = [d for d in os.listdir(os.path.join(root, "a", "payloads")) if d.startswith("week_start=")]
+    from weekscope.sources.sinks import current_version
+    docs = [d for d in os.listdir(current_version(spark, os.path.join(root, "a", "payloads"))) if d.startswith("week_start=")]
     assert len(docs) == len(replay)
 
 

@@ -13,7 +13,7 @@ from weekscope.operators import marts
 from weekscope.operators import sessions as se
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources.readers import scan_events
-from weekscope.sources.sinks import write_table
+from weekscope.sources.sinks import current_version, write_table
 from weekscope.storage import dataset_store, listed_files
 
 MODEL_TABLES = ["sessions", "fct_transactions", "dim_users", "daily_metrics", "product_daily",
@@ -142,27 +142,23 @@ def run_build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(spark, data_dir).select("table_name", "row_count")
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def refresh_marts(spark: SparkSession, data_dir: str, refresh: bool = False, out_dir: str | None = None) -> tuple[dict, DataFrame]:
     """The four weekly marts: stored copies are reused unless missing or ``refresh`` is set.
 
-    A mart counts as stored only when its write finished (``_SUCCESS`` present), so a run stopped
-    halfway resumes by rebuilding exactly the marts it had not finished.
+    A mart counts as stored only when a version's write finished (``_SUCCESS`` present), so a run
+    stopped halfway resumes by rebuilding exactly the marts it had not finished.
     """
     root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
     ctx = WeeklyContext(spark, data_dir, reuse_marts=not refresh)
     tables, rows = {}, []
     for mart in WEEKLY_MARTS:
         path = os.path.join(root, mart)
-        rebuilt = refresh or not _is_complete(spark, path)
+        stored = current_version(spark, path)
+        rebuilt = refresh or stored is None
         if rebuilt:
-            build_table(ctx, mart).write.mode("overwrite").parquet(path)
-        df = spark.read.parquet(path)
+            df = write_table(build_table(ctx, mart), path)
+        else:
+            df = spark.read.parquet(stored)
         for c, t in df.dtypes:
             if c in ("date", "week_start", "transaction_date") and t != "date":
                 df = df.withColumn(c, F.to_date(c))
