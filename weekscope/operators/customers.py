@@ -139,7 +139,8 @@ def segment_sizes(features: DataFrame) -> DataFrame:
     agg = seg.groupBy("as_of", "segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum(F.col("spend").cast(MONEY_SUM_TYPE)).alias("revenue_dec"),
-        F.avg("spend").alias("avg_spend"),
+        # Exact decimal mean, so that a tie such as 160.065 rounds the same way on every run.
+        (F.sum(F.col("spend").cast(MONEY_SUM_TYPE)) / F.count(F.lit(1))).alias("avg_spend"),
         F.avg("recency_days").alias("avg_recency_days"),
         F.avg("orders").alias("avg_orders"),
     )
@@ -151,7 +152,7 @@ def segment_sizes(features: DataFrame) -> DataFrame:
         "as_of", "segment_order", "segment", "description",
         F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
         F.coalesce(F.round("revenue_dec", 2).cast("double"), F.lit(0.0)).alias("revenue_to_date"),
-        F.coalesce(F.round("avg_spend", 2), F.lit(0.0)).alias("avg_spend"),
+        F.coalesce(F.round("avg_spend", 2).cast("double"), F.lit(0.0)).alias("avg_spend"),
         F.coalesce(F.round("avg_recency_days", 1), F.lit(0.0)).alias("avg_recency_days"),
         F.coalesce(F.col("avg_orders"), F.lit(0.0)).alias("avg_orders"),
         "threshold",
@@ -253,7 +254,7 @@ names AS (SELECT * FROM (VALUES ('champions'), ('loyal'), ('at_risk_high_value')
 dates AS (SELECT DISTINCT as_of, threshold FROM f)
 SELECT d.as_of - 6 AS week_start, n.segment, count(s.user_pseudo_id) AS customers,
   coalesce(round(CAST(sum(CAST(s.spend AS DECIMAL(38, 9))) AS DOUBLE), 2), 0) AS revenue_to_date,
-  coalesce(round(avg(s.spend), 2), 0) AS avg_spend, coalesce(round(avg(s.recency_days), 1), 0) AS avg_recency_days,
+  coalesce(round(CASE WHEN count(s.user_pseudo_id) > 0 THEN CAST(sum(CAST(s.spend AS DECIMAL(38, 9))) AS DOUBLE) / count(s.user_pseudo_id) END, 2), 0) AS avg_spend, coalesce(round(avg(s.recency_days), 1), 0) AS avg_recency_days,
   coalesce(avg(s.orders), 0) AS avg_orders, d.threshold
 FROM dates d JOIN w ON w.week_start = d.as_of - 6 AND w.week_idx > 1
 CROSS JOIN names n

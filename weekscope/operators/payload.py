@@ -93,10 +93,13 @@ def weekly_payload(weeks: DataFrame, kpi_cmp: DataFrame, funnel_cmp: DataFrame,
 
     seg_fields = [F.col("dimension_value").alias("name"), "revenue", "sessions", "transactions", "conversion_rate",
                   "revenue_change_pct", "sessions_change_pct", "transactions_change_pct", "conversion_rate_change_pct"]
-    seg_tables = [
-        _sorted_list(segments.filter(F.col("dimension") == dim), ["rank"], [F.col(c) if isinstance(c, str) else c for c in seg_fields], section)
+    # All four segment lists in one aggregation: one shuffle instead of four.
+    seg_entry = F.struct(F.col("rank").alias("_k"), F.struct(*[F.col(c) if isinstance(c, str) else c for c in seg_fields]).alias("_v"))
+    seg_lists = segments.groupBy("week_start").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("dimension") == dim, seg_entry))).alias(section)
         for dim, section, _, _ in SEGMENT_TABLES
-    ]
+    ]).select("week_start", *[F.transform(section, lambda e: e["_v"]).alias(section) for _, section, _, _ in SEGMENT_TABLES])
+    seg_tables = [seg_lists]
 
     p_idx = ["purchasers", "orders", "revenue", "new_purchasers", "returning_purchasers", "revenue_from_new",
              "revenue_from_returning", "returning_revenue_share_pct"]
@@ -113,14 +116,17 @@ def weekly_payload(weeks: DataFrame, kpi_cmp: DataFrame, funnel_cmp: DataFrame,
     )
 
     mover_fields = ["item_name", "item_revenue_cur", "item_revenue_prev", "revenue_delta", "views_cur", "units_cur"]
-    gainers = _sorted_list(movers.filter(F.col("kind") == "gainers"), ["rank"], mover_fields, "top_gainers")
-    decliners = _sorted_list(movers.filter(F.col("kind") == "decliners"), ["rank"], mover_fields, "top_decliners")
+    mover_entry = F.struct(F.col("rank").alias("_k"), F.struct(*mover_fields).alias("_v"))
+    mover_lists = movers.groupBy("week_start").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, mover_entry))).alias(name)
+        for kind, name in (("gainers", "top_gainers"), ("decliners", "top_decliners"))
+    ]).select("week_start", *[F.transform(n, lambda e: e["_v"]).alias(n) for n in ("top_gainers", "top_decliners")])
     low = _sorted_list(low_conversion, ["rank"], ["item_name", "views_cur", "adds_to_cart_cur", "purchase_lines_cur",
                                                   F.round("view_to_purchase_pct", 2).alias("view_to_purchase_pct"), "check_tracking"],
                        "high_interest_low_conversion")
     cats = _sorted_list(categories, ["rank"], ["item_category", "revenue_cur", "revenue_prev"], "categories")
     products = rep.select("week_start")
-    for part in (gainers, decliners, low, cats):
+    for part in (mover_lists, low, cats):
         products = products.join(part, "week_start", "left")
     products = products.select("week_start", F.struct(
         *[F.coalesce(c, F.array()).alias(c) for c in ("top_gainers", "top_decliners", "high_interest_low_conversion", "categories")]).alias("products"))
