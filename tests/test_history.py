@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from weekscope.operators import history
@@ -99,3 +100,19 @@ def test_search_signals_filters_and_limit(spark):
     both = history.search_signals(ranked, dimension=["total"], direction="up").collect()
     assert [r.signal_rank for r in both] == [3]
     assert both[0].change_pct == -10.12
+
+
+def test_rows_with_other_columns_are_refused(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="hist-"), "signals")
+    rows = _rows(spark, [("week_2025-09-08", D(2025, 9, 8), 1, "revenue")])
+    store.apply_run(spark, path, rows, rows.select("week_start"))
+    with pytest.raises(ValueError):
+        store.apply_run(spark, path, rows.drop("run_id"), rows.select("week_start"))
+
+
+def test_dates_beyond_all_weeks_find_one(spark):
+    weeks = spark.createDataFrame([(D(2025, 9, 1), 1, None), (D(2025, 9, 8), 2, D(2025, 9, 1)), (D(2025, 9, 15), 3, D(2025, 9, 8))],
+                                  "week_start date, week_idx int, prev_week date")
+    requests = spark.createDataFrame([(1, "9999-12-31"), (2, "0000-01-01"), (3, "0001-01-01")], "request_id long, week_text string")
+    got = {r.request_id: r.week_start for r in history.nearest_week(requests, weeks).collect()}
+    assert got[1] == D(2025, 9, 15) and got[2] == got[3] == D(2025, 9, 8)

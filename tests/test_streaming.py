@@ -69,3 +69,14 @@ def test_streams_survive_restart_and_match_batch(spark, sf_dir):
     assert result["products"].exceptAll(prod).count() == 0 and prod.exceptAll(result["products"]).count() == 0
     visits = se.sessions(batch)
     assert result["visits"].exceptAll(visits).count() == 0 and visits.exceptAll(result["visits"]).count() == 0
+
+
+def test_rows_of_any_age_are_counted(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="late-")
+    landing, table, checkpoint = (os.path.join(root, x) for x in ("landing", "table", "checkpoint"))
+    day = scan_events(spark, sf_dir).where("event_name = 'purchase'").limit(40).withColumn("_n", F.monotonically_increasing_id())
+    shifted = lambda days: day.where(f"_n % 3 = {days % 3}").drop("_n").withColumn("event_timestamp", F.col("event_timestamp") + days * 86_400_000_000)
+    for days in (400, 2, -30):  # a clock set ahead, then rows on time, then very late ones
+        shifted(days).coalesce(1).write.mode("append").parquet(landing)
+        result = jobs.daily_revenue(spark, landing, table, checkpoint)
+    assert sorted(result.collect()) == sorted(pr.daily_revenue(spark.read.parquet(landing)).collect())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekscope.config import ACTION_PLACEHOLDERS, OWNER_BY_METRIC
+from weekscope.config import ACTION_PLACEHOLDERS, METRICS_BY_OWNER
 from weekscope.operators.grounding import extract_numbers, ground_numbers
 from weekscope.operators.replies import check_brief_contract, normalise_briefs, parse_replies, unique_replies
 
@@ -30,58 +30,66 @@ def num_text(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("n/a")).otherwise(frac)
 
 
-def _where(a: Column) -> Column:
-    return F.when(a["dimension"] == "total", F.lit("the whole business")).otherwise(
-        F.concat(a["dimension"], F.lit(" "), a["dimension_value"]))
+def _segment(signal: Column) -> Column:
+    return F.when(signal["dimension"] == "total", F.lit("all traffic")).otherwise(F.concat_ws(": ", signal["dimension"], signal["dimension_value"]))
 
 
-def _owner_for(metric: Column) -> Column:
-    expr = None
-    for k, v in OWNER_BY_METRIC.items():
-        expr = F.when(metric == F.lit(k), F.lit(v)) if expr is None else expr.when(metric == F.lit(k), F.lit(v))
-    return F.coalesce(expr, F.lit("Performance marketing"))
+def _moved(signal: Column) -> Column:
+    """What a signal saw, as "now 120 after 80, +50.0% on the week"."""
+    return F.concat(F.lit("now "), num_text(signal["current_value"]), F.lit(" after "), num_text(signal["previous_value"]),
+                    F.lit(", "), num_text(signal["change_pct"]), F.lit("% on the week"))
+
+
+def _owner(signal: Column) -> Column:
+    """Who looks into a signal: whoever can change the metric, or the tracking team if the data may be wrong."""
+    metric = signal["metric"]
+    owner = F.lit("Performance marketing")
+    for team, metrics in METRICS_BY_OWNER.items():
+        owner = F.when(metric.isin(metrics), F.lit(team)).otherwise(owner)
+    return F.when(F.coalesce(signal["check_tracking"], F.lit(False)), F.lit("Analytics & tracking")).otherwise(owner)
 
 
 def fallback_briefs(payloads: DataFrame) -> DataFrame:
-    """Rule-based brief per reported week, built only from the week's report record."""
-    risks, opps = F.col("anomalies.risks"), F.col("anomalies.opportunities")
-    rev, ses, conv = F.col("kpis")["revenue"], F.col("kpis")["sessions"], F.col("kpis")["conversion_rate"]
-    top = F.coalesce(F.get(risks, 0), F.get(opps, 0))
-    headline = F.when(top.isNotNull(), F.concat(
-        top["metric_label"], F.lit(" changed "), num_text(top["change_pct"]), F.lit("% vs previous week in "), _where(top), F.lit(".")
-    )).otherwise(F.concat(F.lit("Revenue changed "), num_text(rev["change_pct"]), F.lit("% vs previous week.")))
-    summary = F.array(
-        F.concat(F.lit("Revenue "), num_text(rev["current"]), F.lit(" vs "), num_text(rev["previous"]), F.lit(" ("), num_text(rev["change_pct"]), F.lit("%).")),
-        F.concat(F.lit("Sessions "), num_text(ses["current"]), F.lit(" ("), num_text(ses["change_pct"]), F.lit("%), conversion rate "), num_text(conv["current"]), F.lit("%.")),
-    )
-    tagged = F.concat(
-        F.transform(risks, lambda a: F.struct(a.alias("a"), a["severity"].alias("sev"))),
-        F.transform(opps, lambda a: F.struct(a.alias("a"), F.lit("positive").alias("sev"))),
+    """A brief per reported week made by rules from the week's report record alone.
+
+    It leads with the strongest signal, gives the two main figures, lists up to four signals and asks one team to
+    look into each of the first three risks. A week without signals says so.
+    """
+    signals = F.concat(
+        F.transform("anomalies.risks", lambda s: F.struct(s.alias("signal"), s["severity"].alias("severity"))),
+        F.transform("anomalies.opportunities", lambda s: F.struct(s.alias("signal"), F.lit("positive").alias("severity"))),
     )
-    changes = F.transform(F.slice(tagged, 1, 4), lambda t: F.struct(
-        F.concat(t["a"]["metric_label"], F.lit(" ("), _where(t["a"]), F.lit(")")).alias("title"),
-        F.concat(num_text(t["a"]["previous_value"]), F.lit(" to "), num_text(t["a"]["current_value"]), F.lit(" ("), num_text(t["a"]["change_pct"]), F.lit("%).")).alias("detail"),
-        t["sev"].alias("severity")))
-    stable = F.array(F.struct(F.lit("Stable week").alias("title"), F.lit("No material changes.").alias("detail"), F.lit("watch").alias("severity")))
-    actions = F.transform(F.slice(risks, 1, 3), lambda a: F.struct(
-        F.concat(F.lit("Investigate "), F.lower(a["metric_label"]), F.lit(" in "), _where(a), F.lit(".")).alias("action"),
-        F.concat(F.lit("Flagged "), a["severity"], F.lit(" by the anomaly engine.")).alias("why"),
-        F.when(F.coalesce(a["check_tracking"], F.lit(False)), F.lit("Analytics & tracking")).otherwise(_owner_for(a["metric"])).alias("owner"),
-        F.when(a["severity"] == "critical", F.lit("high")).otherwise(F.lit("medium")).alias("priority"),
-        F.concat(a["metric_label"], F.lit(" "), num_text(a["previous_value"]), F.lit(" to "), num_text(a["current_value"]), F.lit(" ("), num_text(a["change_pct"]), F.lit("%).")).alias("evidence")))
-    quiet = F.array(F.struct(
-        F.lit("No action needed beyond routine monitoring.").alias("action"), F.lit("No material risks detected.").alias("why"),
-        F.lit("Performance marketing").alias("owner"), F.lit("low").alias("priority"),
-        F.concat(F.lit("Revenue "), num_text(rev["change_pct"]), F.lit("%.")).alias("evidence")))
-    empty = F.array().cast("array<string>")
+    week = payloads.select("week_start", "kpis", signals.alias("signals"), F.col("anomalies.risks").alias("found"), F.col("data_quality.notes").alias("notes"))
+    lead = F.get("signals", 0)["signal"]
+
+    def figure(kpi: str, name: str, unit: str = "") -> Column:
+        value = F.col("kpis")[kpi]
+        return F.concat(F.lit(f"{name}: "), num_text(value["current"]), F.lit(f"{unit}, before that "), num_text(value["previous"]), F.lit(f"{unit}."))
+
+    def task(signal: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit("Find the cause of the change in "), signal["metric_label"], F.lit(" for "), _segment(signal)).alias("action"),
+            F.concat(F.lit("It is the kind of change marked "), signal["severity"]).alias("why"),
+            _owner(signal).alias("owner"),
+            F.when(signal["severity"] == "critical", F.lit("high")).otherwise(F.lit("medium")).alias("priority"),
+            _moved(signal).alias("evidence"),
+        )
+
+    calm_change = F.struct(F.lit("Nothing stood out").alias("title"), F.lit("All segments stayed near their usual level").alias("detail"), F.lit("watch").alias("severity"))
+    calm_task = F.struct(F.lit("Keep the present plan").alias("action"), F.lit("No segment needs a decision").alias("why"),
+                         F.lit("Performance marketing").alias("owner"), F.lit("low").alias("priority"), figure("revenue", "Revenue").alias("evidence"))
+    changes = F.transform(F.slice("signals", 1, 4), lambda s: F.struct(
+        F.concat_ws(", ", s["signal"]["metric_label"], _segment(s["signal"])).alias("title"), _moved(s["signal"]).alias("detail"), s["severity"].alias("severity")))
+    none = F.array().cast("array<string>")
     brief = F.struct(
-        headline.alias("headline"), summary.alias("executive_summary"),
-        F.when(F.size(changes) > 0, changes).otherwise(stable).alias("what_changed"),
-        empty.alias("likely_drivers"), empty.alias("risks"),
-        F.when(F.size(actions) > 0, actions).otherwise(quiet).alias("actions"),
-        F.slice(F.col("data_quality.notes"), 1, 4).alias("data_caveats"),
+        F.coalesce(F.concat(lead["metric_label"], F.lit(", "), _segment(lead), F.lit(": "), _moved(lead)), F.lit("A week without unusual changes")).alias("headline"),
+        F.array(figure("revenue", "Revenue"), figure("conversion_rate", "Visits that ended in an order", "%")).alias("executive_summary"),
+        F.when(F.size("signals") > 0, changes).otherwise(F.array(calm_change)).alias("what_changed"),
+        none.alias("likely_drivers"), none.alias("risks"),
+        F.when(F.size("found") > 0, F.transform(F.slice("found", 1, 3), task)).otherwise(F.array(calm_task)).alias("actions"),
+        F.slice("notes", 1, 4).alias("data_caveats"),
     ).cast(BRIEF_TYPE)
-    return payloads.select("week_start", brief.alias("brief")).withColumn("brief_json", F.to_json("brief"))
+    return week.select("week_start", brief.alias("brief")).withColumn("brief_json", F.to_json("brief"))
 
 
 def assess_replies(replies: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -24,21 +24,16 @@ PURCHASER_MEASURES = [
 
 def weekly_purchasers(tx: DataFrame, weeks: DataFrame) -> DataFrame:
     """Purchaser measures of every complete week; a week without orders has zeros."""
-    first = tx.groupBy("user_pseudo_id").agg(F.min("transaction_date").alias("first_date"))
-    week = F.trunc("transaction_date", "week")
-    per_buyer = (
-        tx.select("user_pseudo_id", "transaction_date", "revenue", week.alias("week_start"))
-        .join(first, "user_pseudo_id")
-        .groupBy("week_start", "user_pseudo_id")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"),
-            (F.min("first_date") >= F.col("week_start")).alias("is_new"),
-        )
+    per_buyer = tx.groupBy(F.trunc("transaction_date", "week").alias("week_start"), "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"),
     )
+    # A buyer is new in the first week with an order. Orders without a visitor id have no buyer, new or returning.
+    first_week = F.min("week_start").over(Window.partitionBy("user_pseudo_id"))
+    per_buyer = per_buyer.withColumn("is_new", F.when(F.col("user_pseudo_id").isNotNull(), first_week == F.col("week_start")))
     new = F.col("is_new")
     per_week = per_buyer.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("purchasers"),
+        F.count("user_pseudo_id").alias("purchasers"),
         F.sum("orders").alias("orders"),
         F.sum("revenue").alias("revenue"),
         F.count_if(new).alias("new_purchasers"),
@@ -70,9 +65,12 @@ def as_of_dates(weeks: DataFrame) -> DataFrame:
 
 
 def buyer_snapshots(tx: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Per as-of Sunday and buyer with an order on or before it: recency, order count and spend."""
+    """Per as-of Sunday and buyer with an order on or before it: recency, order count and spend.
+
+    Orders without a visitor id belong to no buyer and are left out.
+    """
     week = F.trunc("transaction_date", "week")
-    per_week = tx.groupBy("user_pseudo_id", week.alias("order_week")).agg(
+    per_week = tx.where("user_pseudo_id is not null").groupBy("user_pseudo_id", week.alias("order_week")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("spend"),
         F.max("transaction_date").alias("last_date"),
@@ -188,7 +186,7 @@ WITH tx AS ({_TX_SQL}), w AS ({_WEEKS_SQL}),
 first AS (SELECT user_pseudo_id, min(transaction_date) AS first_date FROM tx GROUP BY 1),
 wk AS (
   SELECT w.week_start,
-    count(DISTINCT tx.user_pseudo_id) AS purchasers, count(tx.user_pseudo_id) AS orders,
+    count(DISTINCT tx.user_pseudo_id) AS purchasers, count(tx.transaction_date) AS orders,
     coalesce(sum(CAST(tx.revenue AS DECIMAL(38, 9))), 0) AS revenue,
     count(DISTINCT CASE WHEN f.first_date >= w.week_start THEN tx.user_pseudo_id END) AS new_purchasers,
     count(DISTINCT CASE WHEN f.first_date < w.week_start THEN tx.user_pseudo_id END) AS returning_purchasers,
@@ -230,7 +228,7 @@ b AS (
   SELECT w.week_start + 6 AS as_of, tx.user_pseudo_id,
     CAST(date_diff('day', max(tx.transaction_date), w.week_start + 6) AS INTEGER) AS recency_days,
     count(*) AS orders, CAST(sum(CAST(tx.revenue AS DECIMAL(38, 9))) AS DOUBLE) AS spend
-  FROM w JOIN tx ON tx.transaction_date <= w.week_start + 6
+  FROM w JOIN tx ON tx.transaction_date <= w.week_start + 6 AND tx.user_pseudo_id IS NOT NULL
   GROUP BY 1, 2
 ),
 t AS (SELECT as_of, quantile_cont(spend, 0.75) AS threshold FROM b GROUP BY 1)

@@ -11,25 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekscope.functions.numbers import number_matches, number_struct
+from weekscope.functions.numbers import number_contexts, number_matches, number_struct
 
+# Numbers are compared to a billionth, so further decimals can't tell two of them apart.
 MAX_DECIMALS = 9
+# Never steps back inside a string, so long texts don't exhaust the stack.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 SCALES = {"": 1, "%": 1, "k": 1000, "m": 1000000}
 KEY_TYPE = "decimal(38,9)"
 
 
 def extract_numbers(replies: DataFrame, text_col: str = "reply_text", keys: tuple[str, ...] = ("reply_id",)) -> DataFrame:
-    """One row per number written in each text, with its 1-based position, value, decimals and suffix."""
-    found = replies.select(*keys, F.posexplode(number_matches(F.col(text_col))).alias("pos0", "m"))
-    return found.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"), F.inline(F.array(number_struct(F.col("m")))))
+    """One row per number written in each text, with its 1-based position, value, decimals, suffix and context."""
+    found = replies.select(*keys, F.posexplode(number_contexts(F.col(text_col))).alias("pos0", "m"))
+    number = found.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"), number_struct(F.col("m.match")).alias("n"), "m.context")
+    return number.select(*keys, "pos", "n.*", "context")
 
 
 def json_numbers(doc: Column) -> tuple[Column, Column]:
     """Numeric leaves and string values of a compact JSON document, as two arrays of text."""
-    no_strings = F.regexp_replace(doc, r'"(?:[^"\\]|\\.)*"', '""')
+    no_strings = F.regexp_replace(doc, _JSON_STRING, '""')
     leaves = F.regexp_extract_all(no_strings, F.lit(r"(?<=[:\[,])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[,\]}])"), 1)
     # Every string token, keys included (a key keeps its trailing colon); then keys are dropped.
-    tokens = F.regexp_extract_all(doc, F.lit(r'"(?:[^"\\]|\\.)*"(?:\s*:)?'), 0)
+    tokens = F.regexp_extract_all(doc, F.lit(_JSON_STRING + r"(?:\s*:)?"), 0)
     values = F.filter(tokens, lambda t: ~t.endswith(":"))
     strings = F.transform(values, lambda t: F.regexp_replace(F.regexp_replace(t, r'^"|"$', ""), r'\\(["\\/])', "$1"))
     return leaves, strings

@@ -58,13 +58,13 @@ def search_signals(ranked: DataFrame, week=None, severity=None, dimension=None,
 
 
 def week_intervals(weeks: DataFrame) -> DataFrame:
-    """Reported weeks as date intervals covering every date: the first reaches back, the last forward."""
+    """Reported weeks as date intervals: the first has no ``lower`` end and the last no ``upper`` end."""
     order = Window.orderBy("week_start")
     rep = reported_weeks(weeks).select("week_start")
     return rep.select(
         "week_start",
-        F.when(F.lag("week_start").over(order).isNull(), F.lit("0001-01-01").cast("date")).otherwise(F.col("week_start")).alias("lower"),
-        F.coalesce(F.lead("week_start").over(order), F.lit("9999-12-31").cast("date")).alias("upper"),
+        F.when(F.lag("week_start").over(order).isNotNull(), F.col("week_start")).alias("lower"),
+        F.lead("week_start").over(order).alias("upper"),
     )
 
 
@@ -76,9 +76,11 @@ def nearest_week(requests: DataFrame, weeks: DataFrame) -> DataFrame:
     interval table has one row per reported week and is broadcast for the range join.
     """
     parsed = F.try_to_date(F.substring(F.col("week_text"), 1, 10), "yyyy-MM-dd")
-    keyed = requests.withColumn("_key", F.coalesce(parsed, F.lit("9999-12-30").cast("date")))
+    keyed = requests.withColumn("_key", parsed)
     iv = F.broadcast(week_intervals(weeks))
-    cond = (F.col("_key") >= F.col("lower")) & (F.col("_key") < F.col("upper"))
+    key, lower, upper = F.col("_key"), F.col("lower"), F.col("upper")
+    inside = (lower.isNull() | (key >= lower)) & (upper.isNull() | (key < upper))
+    cond = F.when(key.isNull(), upper.isNull()).otherwise(inside)
     return keyed.join(iv, cond, "left").drop("_key", "lower", "upper")
 
 

@@ -44,10 +44,10 @@ def _per_visitor_aggs(extra: list[Column] | None = None) -> list[Column]:
 
 
 def _measure_aggs() -> list[Column]:
-    """Stage two: the ten base measures from per-visitor rows."""
+    """Stage two: the ten base measures from per-visitor rows. Visits without a visitor id count, but not as a user."""
     return [
-        F.count(F.lit(1)).alias("users"),
-        F.sum("is_new").cast("long").alias("new_users"),
+        F.count("user_pseudo_id").alias("users"),
+        F.count_if(F.col("user_pseudo_id").isNotNull() & (F.col("is_new") == 1)).alias("new_users"),
         F.sum("n_sessions").cast("long").alias("sessions"),
         F.sum("n_engaged").cast("long").alias("engaged_sessions"),
         *[F.sum(f"n_{flag}").cast("long").alias(name) for flag, name in FUNNEL_COUNTS],

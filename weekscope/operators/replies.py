@@ -36,25 +36,27 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Returns ``reply_id, ok, error, brief_json`` plus ``brief_text``, the object's text with its key
     order kept, for the repair step.
     """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a repeated key keeps its last value
     text = F.col("reply_text")
-    no_think = F.regexp_replace(text, r"(?s)<think>.*?</think>", "")
-    no_fence = _trim_ws(F.regexp_replace(_trim_ws(no_think), r"(?m)^```(?:json)?|```$", ""))
-    candidate = F.regexp_extract(no_fence, r"(?s)(\{.*\})", 1)
-    parsed = unique_replies(replies).select(
-        "*", no_fence.alias("_clean"), candidate.alias("_cand"))
-    has_braces = F.instr("_clean", "{") > 0
-    has_close = F.instr("_clean", "}") > 0
-    valid = F.try_parse_json("_cand").isNotNull() & (F.length("_cand") > 0)
+    answer = _trim_ws(F.regexp_replace(text, r"(?s)<think>.*?</think>", ""))
+    for fence in (r"(?m)^```json", r"(?m)^```", r"(?m)```$"):
+        answer = F.regexp_replace(answer, fence, "")
+    first, last = F.instr(answer, "{"), F.length(answer) - F.instr(F.reverse(answer), "}") + 1
+    between = F.when((first > 0) & F.contains(answer, F.lit("}")) & (last > first), F.substr(answer, first, last - first + 1))
+    parsed = unique_replies(replies).select("*", F.coalesce(between, F.lit("")).alias("_cand"))
+    # The parser ignores what follows the first value, so the text must be the only element of a list.
+    elements = F.try_parse_json(F.concat(F.lit("["), F.col("_cand"), F.lit("]"))).try_cast("array<variant>")
+    valid = F.coalesce(F.size(elements) == 1, F.lit(False))
     marker = F.coalesce(*[F.when(text == F.lit(k), F.lit(v)) for k, v in EMPTY_MARKERS.items()])
     error = (
         F.when(marker.isNotNull(), marker)
-        .when(~(has_braces & has_close), F.lit("no_json"))
+        .when(F.col("_cand") == "", F.lit("no_json"))
         .when(~valid, F.lit("bad_json"))
     )
     keys = F.json_object_keys("_cand")
     only_value = F.from_json("_cand", "map<string,string>")[F.get(keys, 0)]
-    unwrap = (F.size(keys) == 1) & F.coalesce(
-        F.startswith(_trim_ws(only_value), F.lit("{")) & F.try_parse_json(only_value).isNotNull(), F.lit(False))
+    inner = F.get(F.map_values(F.try_parse_json("_cand").try_cast("map<string,variant>")), 0)
+    unwrap = (F.size(F.array_distinct(keys)) == 1) & F.coalesce(F.startswith(F.schema_of_variant(inner), F.lit("OBJECT")), F.lit(False))
     brief_text = F.when(error.isNull(), F.when(unwrap, only_value).otherwise(F.col("_cand")))
     return parsed.select(
         "*", error.alias("error"), brief_text.alias("brief_text"),

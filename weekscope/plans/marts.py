@@ -14,7 +14,7 @@ from weekscope.operators import sessions as se
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources.readers import scan_events
 from weekscope.sources.sinks import current_version, write_table
-from weekscope.storage import dataset_store, listed_files
+from weekscope.storage import dataset_store, input_fingerprint, listed_files
 
 MODEL_TABLES = ["sessions", "fct_transactions", "dim_users", "daily_metrics", "product_daily",
                 "field_completeness", "weekly_dimensions"]
@@ -118,6 +118,15 @@ def bytes_read(spark: SparkSession, df: DataFrame) -> int:
     return sum(files.get(p, (0, 0))[0] for p in wanted)
 
 
+def stored_marts(ctx: WeeklyContext, out_dir: str | None = None) -> str:
+    """Where the model tables of this date range and of the export's present files are stored.
+
+    Tables of another range, or of an export that has changed since, lie elsewhere and are never taken for these.
+    """
+    root = out_dir or os.path.join(dataset_store(ctx.spark, ctx.data_dir), "marts")
+    return os.path.join(root, f"{ctx.start or 'first'}-{ctx.end or 'last'}-{input_fingerprint(ctx.events)}")
+
+
 def build_models(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Rebuilds the seven model tables in dependency order; one row per table with rows, seconds and bytes.
@@ -126,7 +135,7 @@ def build_models(spark: SparkSession, data_dir: str, start: str | None = None, e
     ``bytes_read`` is the size of the files each table's plan scans (the export or the materialized visits).
     """
     ctx = WeeklyContext(spark, data_dir, start, end, reuse_marts=False)
-    root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
+    root = stored_marts(ctx, out_dir)
     rows = []
     for table in MODEL_TABLES:
         began = time.time()
@@ -148,8 +157,8 @@ def refresh_marts(spark: SparkSession, data_dir: str, refresh: bool = False, out
     A mart counts as stored only when a version's write finished (``_SUCCESS`` present), so a run
     stopped halfway resumes by rebuilding exactly the marts it had not finished.
     """
-    root = out_dir or os.path.join(dataset_store(spark, data_dir), "marts")
     ctx = WeeklyContext(spark, data_dir, reuse_marts=not refresh)
+    root = stored_marts(ctx, out_dir)
     tables, rows = {}, []
     for mart in WEEKLY_MARTS:
         path = os.path.join(root, mart)

@@ -95,9 +95,9 @@ def signal_history_path(spark, data_dir, table: str) -> str:
 def run_rank_signals(spark, data_dir):
     """Ranked signals of every reported week, applied to the stored signal history (all weeks run)."""
     ctx = _ctx(spark, data_dir)
-    ranked = ctx.ranked.select(*SIGNAL_COLUMNS, F.col("signal_rank").cast("int").alias("signal_rank"))
-    return store.apply_run(spark, signal_history_path(spark, data_dir, "signals"), ranked,
-                           ctx.weeks.filter(F.col("week_idx") > 1).select("week_start"), mode="week")
+    stored = store.apply_run(spark, signal_history_path(spark, data_dir, "signals"), history.signal_rows(ctx.ranked),
+                             ctx.weeks.filter(F.col("week_idx") > 1).select("week_start"), mode="week")
+    return stored.select(*SIGNAL_COLUMNS, F.col("signal_rank").cast("int").alias("signal_rank"))
 
 
 def run_top_signals(spark, data_dir):
@@ -165,7 +165,7 @@ def run_metric_snapshots(spark, data_dir):
     ctx = _ctx(spark, data_dir)
     snaps = ctx.snapshots
     return store.apply_run(spark, signal_history_path(spark, data_dir, "metric_snapshots"), snaps,
-                           snaps.select("week_start").distinct(), mode="replay")
+                           ctx.weeks.select("week_start"), mode="week")
 
 
 def run_metric_trend(spark, data_dir, metric: str = "revenue"):
@@ -188,9 +188,10 @@ def run_report_rows(spark, data_dir):
     primary = briefs.best_model(ctx.resolved).select("model")
     chosen = ctx.resolved.join(F.broadcast(primary), "model").join(
         F.broadcast(ctx.fallbacks.select("week_start", F.col("brief").alias("fb"))), "week_start", "left")
-    caveats = chosen.select("week_start", F.coalesce(
+    # Of several runs of the model, the one with the greatest run id speaks for the week.
+    caveats = chosen.select("week_start", "run_id", F.coalesce(
         F.col("validated_brief.data_caveats"), F.col("fb.data_caveats")).alias("data_caveats")).groupBy("week_start").agg(
-        F.first("data_caveats", ignorenulls=True).alias("data_caveats"))
+        F.max_by("data_caveats", F.when(F.col("data_caveats").isNotNull(), F.col("run_id"))).alias("data_caveats"))
     return history.report_rows(ctx.kpi_comparison, caveats, ctx.quality_notes)
 
 

@@ -19,7 +19,7 @@ _STORE_CONF = "spark.weekscope.store"
 # Version of the stored tables' and stream states' layout. Stored marts, history and streaming
 # checkpoints live under a folder named with it, so a release that changes a layout starts fresh
 # instead of resuming from state it cannot read.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -1,21 +1,20 @@
 """Streaming jobs over the arriving export.
 
-Rows arrive in stored order with some 1 to 72 hours late. Appending jobs (landing the raw rows,
-the order fact table) use the file sink, whose commit log makes every micro-batch land exactly once
-across restarts. Aggregating jobs (daily revenue, product funnel, visits) keep mergeable partial
-aggregates in Spark's state store per key and event-time day, under a watermark, and emit every changed
-key in update mode; each micro-batch's changed rows are appended to a change log. Reading a table takes
-the latest row per key and day and merges the days. Because emitted rows are the full partial so far,
-a replayed micro-batch writes the same rows again and changes nothing.
-Progress and state live in the checkpoint folder, so a restarted job continues where it stopped.
+Rows may arrive in any order and however late. Appending jobs (landing the raw rows, the order fact table) use the
+file sink, whose commit log makes every micro-batch land exactly once across restarts. Aggregating jobs (daily
+revenue, product funnel, visits) store each micro-batch's mergeable partial aggregates in a folder of their own, and
+reading the table merges them. No state is kept between batches, so no row is ever too late. Once many batches have
+gathered, their merged partials are stored as one. Progress lies in the checkpoint folder, so a restarted job
+continues where it stopped; a batch that is repeated then counts once.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekscope.functions.numeric import MONEY_SUM_TYPE
@@ -73,77 +72,79 @@ def append_transactions(spark: SparkSession, source: str, out: str, checkpoint:
     return spark.read.schema(facts.schema).parquet(out)
 
 
-def _change_log_sink(log: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A fresh folder per attempt: a retried batch writes identical rows, and the reader keeps one.
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
-            os.path.join(log, f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
-    return write
+Partials = Callable[[DataFrame], DataFrame]
+COMPACT_AFTER = 50
 
 
-def read_change_log(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """The current table of a change log: the row of the latest batch for each key."""
-    rows = spark.read.parquet(os.path.join(log, "*"))
-    values = [c for c in rows.columns if c not in keys and c != "_batch"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, "_v.*")
+def _partial_folders(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The batch number and folder of each stored part of a table, without those that a merged part covers."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root) if fs.exists(s.getPath().suffix("/_SUCCESS"))] if fs.exists(root) else []
+    merged = max((name for name in names if "-merged-" in name), default="")
+    covered = int(merged.split("-")[0]) if merged else -1
+    batches = {int(name.split("-")[0]): name for name in sorted(names) if "-merged-" not in name}  # one attempt of each
+    parts = [(covered, merged)] * bool(merged) + [(batch, name) for batch, name in batches.items() if batch > covered]
+    return [(batch, os.path.join(table, name)) for batch, name in parts]
+
+
+def _maintain(stream: DataFrame, partials: Partials, merge: Partials, table: str, checkpoint: str) -> DataFrame:
+    """Stores the partials of all rows that have arrived since the last run, and returns those of all runs merged."""
+    spark = stream.sparkSession
+
+    def store(batch: DataFrame, number: int) -> None:
+        partials(batch).write.parquet(os.path.join(table, f"{number:012d}-batch-{uuid.uuid4().hex[:8]}"))
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
+    parts = _partial_folders(spark, table)
+    merged = merge(spark.read.parquet(*(folder for _, folder in parts)))
+    if len(parts) > COMPACT_AFTER:
+        folder = os.path.join(table, f"{parts[-1][0]:012d}-merged-{uuid.uuid4().hex[:8]}")
+        merged.write.parquet(folder)
+        merged = spark.read.parquet(folder)
+    return merged
+
+
+def daily_revenue(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Purchases and purchase revenue per event day, kept current as rows arrive."""
+    purchase = F.col("event_name") == "purchase"
+    revenue = F.when(purchase, F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).otherwise(F.lit(0.0))
 
+    def partials(events: DataFrame) -> DataFrame:
+        return events.groupBy(ev.event_date().alias("day")).agg(F.count_if(purchase).alias("purchases"), F.sum(revenue.cast(MONEY_SUM_TYPE)).alias("revenue_dec"))
 
-def _maintain(aggregated: DataFrame, log: str, checkpoint: str) -> None:
-    _run(aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_change_log_sink(log)))
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("day").agg(F.sum("purchases").alias("purchases"), F.sum("revenue_dec").cast("decimal(38,9)").alias("revenue_dec"))
 
+    days = _maintain(event_stream(spark, source, files_per_batch), partials, merge, table, checkpoint)
+    return days.select("day", "purchases", F.round("revenue_dec", 2).cast("double").alias("revenue"))
 
-# State is kept per key and event-time day; a day's state is dropped once the watermark (the latest
-# event time seen minus the lateness bound) has passed it, so state stays bounded by the days still open.
-DEFAULT_LATENESS = "75 hours"
 
+def product_daily(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """The product funnel per day and product, kept current as rows arrive."""
+    keys = ["date", *marts.PRODUCT_KEYS]
 
-def _timed(events: DataFrame, lateness: str) -> DataFrame:
-    return events.withColumn("event_ts", F.timestamp_micros("event_timestamp")).withWatermark("event_ts", lateness)
+    def partials(events: DataFrame) -> DataFrame:
+        return marts.product_lines(events).groupBy(*keys).agg(*marts.product_partials())
 
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*(F.sum(c).cast(t).alias(c) for c, t in parts.dtypes if c not in keys))
 
-def _window_key() -> Column:
-    return F.window("event_ts", "1 day")["start"].alias("window_start")
+    return marts.finish_products(_maintain(event_stream(spark, source, files_per_batch), partials, merge, table, checkpoint))
 
 
-def daily_revenue(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Purchases and purchase revenue per event day, kept current as rows arrive."""
-    events = _timed(event_stream(spark, source, files_per_batch), lateness)
-    purchase = F.col("event_name") == "purchase"
-    agg = events.groupBy(ev.event_date().alias("day"), _window_key()).agg(
-        F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).otherwise(F.lit(0.0)).cast(MONEY_SUM_TYPE)).alias("revenue_dec"),
-    )
-    _maintain(agg, log, checkpoint)
-    parts = read_change_log(spark, log, ["day", "window_start"])
-    return parts.groupBy("day").agg(
-        F.sum("purchases").cast("long").alias("purchases"), F.round(F.sum("revenue_dec"), 2).cast("double").alias("revenue"))
-
-
-def product_daily(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The product funnel per day and product, kept current as rows arrive."""
-    keys = ["date", *marts.PRODUCT_KEYS]
-    lines = marts.product_lines(_timed(event_stream(spark, source, files_per_batch), lateness), carry=("event_ts",))
-    _maintain(lines.groupBy(*keys, _window_key()).agg(*marts.product_partials()), log, checkpoint)
-    parts = read_change_log(spark, log, [*keys, "window_start"])
-    merged = parts.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in ("views", "adds_to_cart", "purchase_lines", "units")],
-                                      F.sum("revenue_dec").alias("revenue_dec"))
-    return marts.finish_products(merged)
+def visits(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """The visit table; late rows correct the visits that they belong to."""
 
+    def partials(events: DataFrame) -> DataFrame:
+        return se.visit_events(events).groupBy(*se.VISIT_KEYS).agg(*se.visit_partials())
 
-def visits(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int | None = None,
-           lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The visit table, with visits touched by late rows re-emitted and corrected.
+    def merge(parts: DataFrame) -> DataFrame:
+        merged = se.merge_visit_partials(parts)
+        return merged.select(*(F.col(c).cast(t).alias(c) for c, t in parts.dtypes))
 
-    Partial aggregates are kept per visit and event-time day, so a visit crossing midnight has two
-    partial rows; reading the table merges them, which gives exactly the batch visit.
-    """
-    events = se.visit_events(_timed(event_stream(spark, source, files_per_batch), lateness), carry=("event_ts",))
-    _maintain(events.groupBy(*se.VISIT_KEYS, _window_key()).agg(*se.visit_partials()), log, checkpoint)
-    parts = read_change_log(spark, log, [*se.VISIT_KEYS, "window_start"])
-    return se.finish_visits(se.merge_visit_partials(parts.drop("window_start")))
+    return se.finish_visits(_maintain(event_stream(spark, source, files_per_batch), partials, merge, table, checkpoint))
 
 
 def run_stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
