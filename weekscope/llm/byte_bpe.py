@@ -133,10 +133,14 @@ def split_pieces(texts: list[str]) -> list[list[str]]:
     return [pieces[a:b] for a, b in zip([0, *(e + 1 for e in edges)], edges)]
 
 
+# The scan holds some forty bytes for each character.
+_SCAN_BYTES = 1 << 20
+
+
 class PieceMerger(dict):
     """Maps a piece to its ids (little-endian unsigned 32-bit). Holds at most ``max_pieces``; then the later half goes."""
 
-    def __init__(self, ranks_path: str, max_pieces: int = 800_000):
+    def __init__(self, ranks_path: str, max_pieces: int = 500_000):
         import tiktoken
 
         super().__init__()
@@ -184,7 +188,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = piece_merger(ranks_path)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=_SCAN_BYTES):
             ids, ends = [], []
             for pieces in split_pieces(texts_of(part)):
                 merged = list(map(merger.__getitem__, pieces))
@@ -202,7 +206,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = piece_merger(ranks_path)
-        for part in text_slices(batches, "ids"):
+        for part in text_slices(batches, "ids", _SCAN_BYTES):
             decoded = [merger.decode(ids or b"") for ids in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(decoded, pa.binary())], names=["doc_id", "ids", "decoded"])
 
