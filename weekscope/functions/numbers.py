@@ -39,9 +39,15 @@ def number_matches(text: Column) -> Column:
 
 def number_contexts(text: Column) -> Column:
     """Each number of a text (``match``) with the text around it (``context``), in order."""
-    between = F.split(clean_text(text), NUMBER, -1)
-    around = lambda match, i: F.concat(F.right(F.get(between, i), F.lit(CONTEXT_CHARS)), match, F.left(F.get(between, i + 1), F.lit(CONTEXT_CHARS)))
-    return F.transform(number_matches(text), lambda match, i: F.struct(match.alias("match"), around(match, i).alias("context")))
+    between, matches = F.split(clean_text(text), NUMBER, -1), number_matches(text)
+    part = lambda pieces, i: F.coalesce(F.get(pieces, i), F.lit(""))
+
+    def around(match: Column, i: Column) -> Column:
+        before = F.concat(part(matches, i - 1), part(between, i))
+        after = F.concat(part(between, i + 1), part(matches, i + 1))
+        return F.concat(F.right(before, F.lit(CONTEXT_CHARS)), match, F.left(after, F.lit(CONTEXT_CHARS)))
+
+    return F.transform(matches, lambda match, i: F.struct(match.alias("match"), around(match, i).alias("context")))
 
 
 def number_struct(match: Column) -> Column:
