@@ -30,7 +30,7 @@ class TextEncoder(dict):
     as common words are met early. Only byte-level tokenizers without a prefix space fit.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000, max_chars: int = 40):
+    def __init__(self, path: str, max_words: int = 600_000, max_chars: int = 40):
         from tokenizers import Tokenizer
 
         super().__init__()
