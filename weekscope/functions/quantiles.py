@@ -1,9 +1,9 @@
 """Exact grouped quantiles that never hold a whole group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one hash map. Here an approximate
-quantile first brackets the wanted order statistics; only the rows inside the bracket (a tiny share
-of each group) are ranked exactly. A group whose bracket misses the wanted ranks falls back to
-ranking all of its rows, so the result is always exact.
+quantile first brackets the wanted order statistics; only the distinct values inside the bracket (a
+tiny share of each group) are ranked exactly, by their counts. A group whose bracket misses the wanted
+ranks falls back to ranking all of its distinct values, so the result is always exact.
 """
 
 from __future__ import annotations
@@ -43,11 +43,13 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
     inside = bounded.join(F.broadcast(check), keys).filter(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v"))))
     offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    ranked = inside.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + offset)
+    # Tied rows are counted before the shuffle, so only distinct values are put in order.
+    counted = inside.groupBy(*keys, "_v", "_r_lo", "_r_hi", offset.alias("_offset")).agg(F.count(F.lit(1)).alias("_ties"))
+    so_far = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_upto", F.sum("_ties").over(so_far) + F.col("_offset"))
     picks = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_rank") == F.col("_r_lo"), F.col("_v"))).alias("_x_lo"),
-        F.max(F.when(F.col("_rank") == F.col("_r_hi"), F.col("_v"))).alias("_x_hi"),
+        F.min(F.when(F.col("_upto") > F.col("_r_lo"), F.col("_v"))).alias("_x_lo"),
+        F.min(F.when(F.col("_upto") > F.col("_r_hi"), F.col("_v"))).alias("_x_hi"),
     )
     return stats.join(picks, keys).select(
         *keys, count_col,

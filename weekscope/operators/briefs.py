@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekscope.config import ACTION_PLACEHOLDERS, METRICS_BY_OWNER
 from weekscope.operators.grounding import extract_numbers, ground_numbers
-from weekscope.operators.replies import check_brief_contract, normalise_briefs, parse_replies, unique_replies
+from weekscope.operators.replies import brief_violations, parse_replies, unique_replies, with_briefs
 
 GROUP = ["run_id", "model", "week_start"]
 BRIEF_TYPE = (
@@ -95,18 +95,15 @@ def fallback_briefs(payloads: DataFrame) -> DataFrame:
 def assess_replies(replies: DataFrame, allowed: DataFrame) -> DataFrame:
     """One row per distinct reply: parse result, contract check, number check and whether it is good."""
     uniq = unique_replies(replies)
-    parsed = parse_replies(uniq)
-    normalised = normalise_briefs(parsed)
-    contract = check_brief_contract(normalised)
+    checked = with_briefs(parse_replies(uniq)).withColumn("violations", F.when(F.col("ok"), brief_violations(F.col("brief"), F.col("kinds"))))
     numbers = extract_numbers(uniq, keys=("reply_id", "week_start"))
     grounded = ground_numbers(uniq, numbers, allowed)
-    good = F.col("ok") & F.coalesce(F.col("valid"), F.lit(False)) & F.coalesce(F.col("passed"), F.lit(False))
+    valid = F.col("ok") & (F.size("violations") == 0)
     return (
-        parsed.drop("brief_text")
-        .join(contract, "reply_id", "left")
+        checked.drop("brief_text", "kinds", "brief_norm_json")
+        .withColumn("valid", valid)
         .join(grounded, "reply_id", "left")
-        .join(normalised.select("reply_id", "brief"), "reply_id", "left")
-        .withColumn("good", good)
+        .withColumn("good", F.col("valid") & F.coalesce(F.col("passed"), F.lit(False)))
     )
 
 

@@ -102,11 +102,15 @@ def normalise_briefs(parsed: DataFrame) -> DataFrame:
     matched by keyword; severity and priority synonyms are mapped. Adds ``brief`` (typed struct),
     ``kinds`` (the JSON type of each top-level field) and ``brief_norm_json``.
     """
-    ok = parsed.filter(F.col("ok"))
+    return with_briefs(parsed.filter(F.col("ok")))
+
+
+def with_briefs(parsed: DataFrame) -> DataFrame:
+    """All parsed replies with the columns of ``normalise_briefs``; without a JSON object the brief's fields are NULL."""
     v = F.try_parse_json("brief_text")
     fields = F.from_json("brief_text", "map<string,string>")
     kinds = F.struct(*[_kind(v, f).alias(f) for f in BRIEF_FIELDS])
-    base = ok.select("*", fields.alias("_f"), kinds.alias("kinds"))
+    base = parsed.select("*", fields.alias("_f"), kinds.alias("kinds"))
 
     def raw_list(field: str) -> Column:
         return F.when(F.col(f"kinds.{field}") == "ARRAY", F.from_json(F.col("_f")[field], "array<string>"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekscope.operators import customers, history, products, signals
+from weekscope.operators import briefs, customers, history, products, signals
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources import history as store
 from weekscope.sources.sinks import read_csv, read_week_documents, write_csv, write_week_documents
@@ -183,7 +183,6 @@ def run_nearest_week(spark, data_dir):
 
 def run_report_rows(spark, data_dir):
     """Printable report rows per week; caveats come from the primary model's chosen brief."""
-    from weekscope.operators import briefs
     ctx = _ctx(spark, data_dir)
     primary = briefs.best_model(ctx.resolved).select("model")
     chosen = ctx.resolved.join(F.broadcast(primary), "model").join(
@@ -199,12 +198,13 @@ SECTION_OF = {"channel": "channels", "device": "devices", "country": "countries"
 
 
 def run_week_sections(spark, data_dir):
-    """Serves the requested section of the matched week for every look-up request, as JSON."""
+    """Serves the requested section of the matched week for every look-up request, as JSON.
+
+    Each week's answers are made once and looked up; only requests for signals filter a list of their own.
+    """
     ctx = _ctx(spark, data_dir)
     matched = history.nearest_week(ctx.requests, ctx.weeks)
-    p = ctx.payloads
     dim = F.coalesce(*[F.when(F.col("dimension") == F.lit(k), F.lit(k)) for k in SECTION_OF], F.lit("channel"))
-    segment = F.coalesce(*[F.when(F.col("_dim") == F.lit(k), F.to_json(F.col(v))) for k, v in SECTION_OF.items()])
 
     def keep(sig):
         by_severity = F.col("severity").isNull() | (sig["severity"] == F.col("severity"))
@@ -214,28 +214,38 @@ def run_week_sections(spark, data_dir):
     def none_of(arr):
         return F.filter(arr, lambda x: F.lit(False))
 
-    risks, opps = F.col("anomalies.risks"), F.col("anomalies.opportunities")
-    signals = F.concat(
+    risks, opps = F.col("_signals.risks"), F.col("_signals.opportunities")
+    found = F.concat(
         F.when(F.coalesce(F.col("direction"), F.lit("down")) != "up", risks).otherwise(none_of(risks)),
         F.when(F.coalesce(F.col("direction"), F.lit("up")) != "down", opps).otherwise(none_of(opps)))
     trend = ctx.run_rows().select(F.lit(1).alias("_one"), F.struct("week_start", "revenue", "revenue_change_pct", "n_critical", "n_warning", "headline").alias("r")).groupBy("_one").agg(
-        F.sort_array(F.collect_list("r")).alias("trend"))
-    fallback = ctx.fallbacks.select("week_start", F.col("brief_json").alias("fallback_json"))
-    # Report records, the trend and fallbacks are one row per week (bounded lists each): broadcast.
-    joined = (matched.withColumn("_dim", dim).withColumn("_one", F.lit(1))
-              .join(F.broadcast(p), "week_start", "left").join(F.broadcast(trend), "_one", "left")
-              .join(F.broadcast(fallback), "week_start", "left"))
-    section = F.col("section")
-    body = (
-        F.when(section == "kpis", F.to_json(F.struct("calendar_events", "kpis", "funnel")))
-        .when(section == "segments", segment)
-        .when(section == "customers", F.to_json(F.col("customers")))
-        .when(section == "products", F.to_json(F.col("products")))
-        .when(section == "anomalies", F.to_json(F.filter(signals, keep)))
-        .when(section == "trend", F.to_json(F.col("trend")))
-        .when(section == "brief", F.col("fallback_json"))
+        F.to_json(F.sort_array(F.collect_list("r"))).alias("_trend"))
+    answers = {
+        "kpis": F.to_json(F.struct("calendar_events", "kpis", "funnel")),
+        "customers": F.to_json("customers"), "products": F.to_json("products"), "trend": F.col("_trend"), "brief": F.col("_brief"),
+    } | {f"segments {k}": F.to_json(v) for k, v in SECTION_OF.items()}
+    weekly = (
+        ctx.payloads.withColumn("_one", F.lit(1)).join(F.broadcast(trend), "_one", "left")
+        .join(served_briefs(ctx).select("week_start", F.to_json(F.struct("status", "brief")).alias("_brief")), "week_start", "left")
+        .select("week_start", F.col("anomalies").alias("_signals"), F.create_map(*[c for k, v in answers.items() for c in (F.lit(k), v)]).alias("_answers"))
     )
-    return joined.select("request_id", "week_start", "section", F.when(section == "segments", F.col("_dim")).alias("dimension"), body.alias("answer_json"))
+    section = F.col("section")
+    segment = F.when(section == "segments", dim)
+    answer = F.when(section == "anomalies", F.to_json(F.filter(found, keep))).otherwise(
+        F.try_element_at("_answers", F.concat_ws(" ", section, segment)))
+    # One row of answers for each reported week: broadcast.
+    return matched.join(F.broadcast(weekly), "week_start", "left").select(
+        "request_id", "week_start", "section", segment.alias("dimension"), answer.alias("answer_json"))
+
+
+def served_briefs(ctx: WeeklyContext) -> DataFrame:
+    """Each week's ``brief`` and ``status``: the best model's, if its run with the greatest id passed all checks, else the rule-based one."""
+    best = briefs.best_model(ctx.resolved).select("model")
+    latest = ctx.resolved.join(F.broadcast(best), "model").groupBy("week_start").agg(F.max_by("validated_brief", "run_id").alias("validated"))
+    passed = F.col("validated").isNotNull()
+    return ctx.fallbacks.join(latest, "week_start", "left").select(
+        "week_start", F.when(passed, F.lit("validated")).otherwise(F.lit("fallback")).alias("status"),
+        F.when(passed, F.col("validated").cast(briefs.BRIEF_TYPE)).otherwise(F.col("brief")).alias("brief"))
 
 
 def weekly_replay(spark: SparkSession, data_dir: str, mode: str = "replay", week: str | None = None,
