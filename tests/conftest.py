@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ga_events", "calendar_days", "brief_replies", "lookup_requests"]
+TABLES = ["ga_events", "calendar_days", "brief_replies", "lookup_requests", "weekly_history"]
 
 
 @pytest.fixture(scope="session")

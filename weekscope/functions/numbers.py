@@ -21,7 +21,7 @@ _DATES = [f"{_START}{_ISO_DATE}{_END}", rf"{_START}{_DAY}\s+{_MONTH}", rf"{_STAR
 _WHOLE, _FRACTION = r"[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+", r"\.[0-9]+"
 _UNIT = f"%|[kKmM]{_END}"
 NUMBER = rf"(?<![\p{{L}}\p{{N}}_.])[-+]?[$£€]?(?:{_WHOLE})(?:{_FRACTION})?(?:\s*(?:{_UNIT}))?"
-CONTEXT_CHARS = 30
+CHARS_BEFORE, CHARS_AFTER = 40, 20
 
 
 def clean_text(text: Column) -> Column:
@@ -38,16 +38,28 @@ def number_matches(text: Column) -> Column:
 
 
 def number_contexts(text: Column) -> Column:
-    """Each number of a text (``match``) with the text around it (``context``), in order."""
+    """Each number of a text (``match``) with the text around it (``context``), in order.
+
+    The context reaches from 40 characters before the number to 20 after it, without white space at its ends.
+    """
     between, matches = F.split(clean_text(text), NUMBER, -1), number_matches(text)
-    part = lambda pieces, i: F.coalesce(F.get(pieces, i), F.lit(""))
+    # Each number with the text before it; the last part has no number.
+    parts = F.zip_with(between, matches, lambda b, m: F.concat(b, F.coalesce(m, F.lit(""))))
+    found = F.struct(between.alias("between"), matches.alias("matches"), parts.alias("parts"))
+
+    def with_contexts(found: Column) -> Column:
+        def around(match: Column, i: Column) -> Column:
+            # A part holds a character at least, so as many parts as characters always reach far enough.
+            n = F.least(i, F.lit(CHARS_BEFORE))
+            before = F.concat(F.array_join(F.slice(found["parts"], i - n + 1, n), ""), F.get(found["between"], i))
+            after = F.array_join(F.slice(found["parts"], i + 2, CHARS_AFTER), "")
+            near = F.concat(F.right(before, F.lit(CHARS_BEFORE)), match, F.left(after, F.lit(CHARS_AFTER)))
+            return F.regexp_replace(near, r"^\s+|\s+$", "")
 
-    def around(match: Column, i: Column) -> Column:
-        before = F.concat(part(matches, i - 1), part(between, i))
-        after = F.concat(part(between, i + 1), part(matches, i + 1))
-        return F.concat(F.right(before, F.lit(CONTEXT_CHARS)), match, F.left(after, F.lit(CONTEXT_CHARS)))
+        return F.transform(found["matches"], lambda match, i: F.struct(match.alias("match"), around(match, i).alias("context")))
 
-    return F.transform(matches, lambda match, i: F.struct(match.alias("match"), around(match, i).alias("context")))
+    # A list of one text, so that it is searched once and not again for each number.
+    return F.flatten(F.transform(F.array(found), with_contexts))
 
 
 def number_struct(match: Column) -> Column:

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from weekscope.config import ACTION_PLACEHOLDERS, METRICS_BY_OWNER
 from weekscope.operators.grounding import extract_numbers, ground_numbers
+from weekscope.operators.kpis import reported_weeks
 from weekscope.operators.replies import brief_violations, parse_replies, unique_replies, with_briefs
 
 GROUP = ["run_id", "model", "week_start"]
+MAX_ATTEMPTS = 3
+PARSE_ERRORS = {
+    "empty": "the reply was empty", "out_of_tokens": "the reply ran out of tokens before it held any text",
+    "no_json": "the reply held no JSON object", "bad_json": "the reply's JSON can't be read",
+}
 BRIEF_TYPE = (
     "struct<headline:string,executive_summary:array<string>,"
     "what_changed:array<struct<title:string,detail:string,severity:string>>,likely_drivers:array<string>,"
@@ -127,6 +133,32 @@ def resolve_attempts(assessed: DataFrame) -> DataFrame:
              F.col("first.invalid").cast("int").alias("invented_numbers_first_try"), "validated_brief")
 
 
+def brief_retries(assessed: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Unusable briefs of reported weeks with an attempt left, and the correction to send to the model.
+
+    The last attempt counts. Its ``problem`` is the ``format``, or else the ``numbers`` that the week's record doesn't
+    back: these are listed with the text around each.
+    """
+    fields = ["attempt", "reply_id", "error", "valid", "violations", "invalid", "contexts"]
+    last = assessed.groupBy(*GROUP).agg(
+        F.bool_or("good").alias("usable"), F.max_by(F.struct(*fields), F.struct("attempt", "reply_id")).alias("last"))
+    # One row for each reported week: broadcast.
+    open_briefs = last.filter(~F.col("usable") & (F.col("last.attempt") < MAX_ATTEMPTS)).join(
+        F.broadcast(reported_weeks(weeks).select("week_start")), "week_start", "left_semi").select(*GROUP, "last.*")
+    numbers = F.col("valid")
+    none = F.array().cast("array<string>")
+    error = F.coalesce(*[F.when(F.col("error") == k, F.lit(f"{k}: {text}")) for k, text in PARSE_ERRORS.items()])
+    quoted = F.zip_with("invalid", "contexts", lambda n, c: F.concat(F.lit('"'), n, F.lit('" in "'), c, F.lit('"')))
+    wrong = F.when(numbers, F.concat(F.lit("The week's data don't hold these numbers: "), F.array_join(quoted, "; "))).otherwise(
+        F.concat(F.lit("The brief can't be used: "), F.coalesce(error, F.array_join("violations", "; "))))
+    return open_briefs.select(
+        *GROUP, "reply_id", (F.col("attempt") + 1).cast("int").alias("next_attempt"),
+        F.when(numbers, F.lit("numbers")).otherwise(F.lit("format")).alias("problem"),
+        F.when(numbers, F.col("invalid")).otherwise(none).alias("invented"),
+        F.when(numbers, F.col("contexts")).otherwise(none).alias("contexts"),
+        F.concat(wrong, F.lit(". Please send the complete JSON object again.")).alias("message"))
+
+
 def score_briefs(resolved: DataFrame, payloads: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """Scores each chosen brief: trust (first-try pass, invented numbers), format, tracking, placeholders, calendar."""
     # Fallbacks and report context are one row per week (bounded by the calendar): broadcast.

@@ -85,7 +85,7 @@ def ground_numbers(texts: DataFrame, numbers: DataFrame, allowed: DataFrame, key
     """Per text: numbers checked, the invented ones (texts in order) and whether all are backed.
 
     ``texts`` holds one row per text key; ``numbers`` comes from :func:`extract_numbers` with the
-    text's ``week_start`` attached.
+    text's ``week_start`` attached. ``contexts`` holds the text around each invented number.
     Unsuffixed integers up to 10 are exempt ("three actions", "2 weeks").
     """
     keys = list(keys)
@@ -94,12 +94,13 @@ def ground_numbers(texts: DataFrame, numbers: DataFrame, allowed: DataFrame, key
     matched = number_keys(checked, keys).join(allowed_keys(allowed), ["week_start", "kind", "scale", "digits", "key"], "left_semi")
     invalid = checked.join(matched.select(*keys, "pos").distinct(), [*keys, "pos"], "left_anti")
     per_text = checked.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("numbers_checked"))
-    bad = invalid.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("bad"))
+    bad = invalid.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "text", "context"))).alias("bad"))
     all_texts = texts.select(*keys).distinct()
+    none = F.array().cast("array<string>")
     return (
         all_texts.join(per_text, keys, "left").join(bad, keys, "left")
         .select(*keys,
                 F.coalesce("numbers_checked", F.lit(0)).alias("numbers_checked"),
-                F.coalesce(F.transform("bad", lambda b: b["text"]), F.array().cast("array<string>")).alias("invalid"))
+                F.coalesce(F.col("bad.text"), none).alias("invalid"), F.coalesce(F.col("bad.context"), none).alias("contexts"))
         .withColumn("passed", F.size("invalid") == 0)
     )

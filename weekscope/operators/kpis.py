@@ -21,15 +21,21 @@ def kpi_rates(weekly: DataFrame) -> DataFrame:
     })
 
 
-def complete_weeks(weekly: DataFrame) -> DataFrame:
+def one_per_week(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Marks a table of one row per calendar week for broadcast. With ``by`` it grows with the shops, so it is left as it is."""
+    return df if by else F.broadcast(df)
+
+
+def complete_weeks(weekly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Weeks whose whole-shop row covers seven days, numbered from 1 with their predecessor.
 
-    There is one row per calendar week, so the unpartitioned window sees at most a few hundred rows.
+    ``by`` names the columns that tell several shops apart; each has its own weeks. There is one row per calendar week
+    and shop, so each window sees at most a few hundred rows.
     """
-    order = Window.orderBy("week_start")
+    order = Window.partitionBy(*by).orderBy("week_start")
     return (
         weekly.filter((F.col("dimension") == "total") & (F.col("days_in_data") >= 7))
-        .select("week_start")
+        .select(*by, "week_start")
         .withColumn("week_idx", F.row_number().over(order))
         .withColumn("prev_week", F.lag("week_start").over(order))
     )
@@ -45,13 +51,14 @@ def total_rows(rated: DataFrame) -> DataFrame:
 
 
 def with_previous(current: DataFrame, previous: DataFrame, weeks: DataFrame, keys: list[str],
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", by: tuple[str, ...] = ()) -> DataFrame:
     """Pairs each reported week's rows with the same keys' rows of its previous complete week.
 
     ``current`` and ``previous`` carry ``week_start`` and ``keys``; the previous side's other columns
-    get a ``prev_`` prefix. ``weeks`` is the (small) table of reported weeks.
+    get a ``prev_`` prefix. ``weeks`` is the (small) table of reported weeks. ``by`` tells several shops apart.
     """
-    cur = current.join(F.broadcast(reported_weeks(weeks)), "week_start")
+    keys = [*by, *keys]
+    cur = current.join(one_per_week(reported_weeks(weeks), by), [*by, "week_start"])
     prev_cols = [c for c in previous.columns if c not in keys and c != "week_start"]
     prev = previous.select(
         F.col("week_start").alias("prev_week"), *keys, *[F.col(c).alias(f"prev_{c}") for c in prev_cols]

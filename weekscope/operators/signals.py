@@ -4,7 +4,7 @@ Segments are (dimension, dimension_value) rows of the rated weekly mart. Each re
 with its previous complete week, gated on volume and share, compared with the whole shop's change,
 scored against a trailing baseline of complete weeks and classified into severities. Windows are
 partitioned by segment and metric and ordered by the complete-week index, so each window partition
-holds at most one row per week.
+holds at most one row per week. ``by`` names the columns that tell several shops apart; each shop stands alone.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from weekscope.config import (
 )
 from weekscope.functions.numeric import pct_change, signed_1dp
 from weekscope.functions.placeholders import usable_signals
-from weekscope.operators.kpis import reported_weeks, total_rows, with_previous
+from weekscope.operators.kpis import one_per_week, reported_weeks, total_rows, with_previous
 
 SEGMENT = ["dimension", "dimension_value"]
 SIGNAL_KEYS = ["week_start", "dimension", "dimension_value", "metric"]
@@ -43,20 +43,20 @@ def metric_rank(c: Column) -> Column:
     return _lookup({m: i for i, m in enumerate(METRIC_ORDER)}, c)
 
 
-def segment_pairs(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def segment_pairs(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Usable segments with a row in a reported week and in its previous complete week.
 
     Adds the whole shop's revenue and sessions of both weeks and the segment's revenue and session
     shares (the larger of the two weeks, 100 for the whole shop).
     """
     usable = rated.filter(usable_signals(F.col("dimension_value")))
-    paired = with_previous(usable, usable, weeks, SEGMENT)
+    paired = with_previous(usable, usable, weeks, SEGMENT, by=by)
     totals = total_rows(rated).select(
-        "week_start", F.col("revenue").alias("tot_revenue"), F.col("sessions").alias("tot_sessions"))
+        *by, "week_start", F.col("revenue").alias("tot_revenue"), F.col("sessions").alias("tot_sessions"))
     prev_totals = totals.select(
-        F.col("week_start").alias("prev_week"), F.col("tot_revenue").alias("prev_tot_revenue"),
+        *by, F.col("week_start").alias("prev_week"), F.col("tot_revenue").alias("prev_tot_revenue"),
         F.col("tot_sessions").alias("prev_tot_sessions"))
-    paired = paired.join(F.broadcast(totals), "week_start").join(F.broadcast(prev_totals), "prev_week")
+    paired = paired.join(one_per_week(totals, by), [*by, "week_start"]).join(one_per_week(prev_totals, by), [*by, "prev_week"])
 
     def share(measure: str) -> Column:
         cur = F.col(measure) / F.greatest(F.col(f"tot_{measure}"), F.lit(1))
@@ -81,54 +81,56 @@ def _metric_entries(rules: Rules) -> Column:
     ])
 
 
-def eligible_segments(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def eligible_segments(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Segment-metric pairs of each reported week that pass the usability, volume and share gates."""
-    pairs = segment_pairs(rated, weeks, rules)
+    pairs = segment_pairs(rated, weeks, rules, by)
     long = pairs.select(
-        "week_start", "prev_week", *SEGMENT,
+        *by, "week_start", "prev_week", *SEGMENT,
         (F.col("revenue") - F.col("prev_revenue")).alias("revenue_delta"),
         F.inline(_metric_entries(rules)),
     )
     return long.filter(F.col("gate_ok") & (F.col("share") >= rules.min_segment_share)).select(
-        "week_start", "prev_week", *SEGMENT, "metric", "kind", "current_value", "previous_value",
+        *by, "week_start", "prev_week", *SEGMENT, "metric", "kind", "current_value", "previous_value",
         F.round("share", 1).alias("segment_share_pct"), "revenue_delta",
     )
 
 
-def total_changes(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def total_changes(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """The whole shop's unrounded change per reported week and alert metric."""
     names = [m.name for m in rules.metrics]
-    totals = total_rows(rated).select("week_start", *names)
-    paired = with_previous(totals, totals, weeks, [])
+    totals = total_rows(rated).select(*by, "week_start", *names)
+    paired = with_previous(totals, totals, weeks, [], by=by)
     entries = F.array(*[
         F.struct(F.lit(n).alias("metric"), pct_change(F.col(n).cast("double"), F.col(f"prev_{n}").cast("double")).alias("total_change_pct"))
         for n in names
     ])
-    return paired.select("week_start", F.inline(entries))
+    return paired.select(*by, "week_start", F.inline(entries))
 
 
-def gap_vs_total(eligible: DataFrame, rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def gap_vs_total(eligible: DataFrame, rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Eligible pairs whose change differs from the whole shop's by enough points (or the shop itself)."""
     changed = eligible.withColumn("change_pct", pct_change(F.col("current_value"), F.col("previous_value"))).filter(
         F.col("change_pct").isNotNull())
-    with_total = changed.join(F.broadcast(total_changes(rated, weeks, rules)), ["week_start", "metric"], "left")
+    with_total = changed.join(one_per_week(total_changes(rated, weeks, rules, by), by), [*by, "week_start", "metric"], "left")
     is_total = F.col("dimension") == "total"
     gap = F.when(~is_total, F.col("change_pct") - F.col("total_change_pct"))
     return with_total.withColumn("gap_vs_total_pts", gap).filter(
         is_total | F.col("gap_vs_total_pts").isNull() | (F.abs("gap_vs_total_pts") >= rules.min_gap_vs_total))
 
 
-def baseline_zscores(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def baseline_zscores(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Each reported week's value against the preceding complete weeks of the same segment and metric.
 
     Frames are ranges over the complete-week index, so a segment missing from a week simply has fewer
     baseline points. ``z_prev`` scores the previous week's value against weeks -4 to -2.
     """
     names = [m.name for m in rules.metrics]
-    usable = rated.filter(usable_signals(F.col("dimension_value"))).join(F.broadcast(weeks.select("week_start", "week_idx")), "week_start")
+    usable = rated.filter(usable_signals(F.col("dimension_value"))).join(
+        one_per_week(weeks.select(*by, "week_start", "week_idx"), by), [*by, "week_start"])
     entries = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])
-    long = usable.select("week_start", "week_idx", *SEGMENT, F.inline(entries))
-    w = Window.partitionBy(*SEGMENT, "metric").orderBy("week_idx")
+    long = usable.select(*by, "week_start", "week_idx", *SEGMENT, F.inline(entries))
+    w = Window.partitionBy(*by, *SEGMENT, "metric").orderBy("week_idx")
     n = rules.baseline_weeks
     base, prev_base, prev_row = w.rangeBetween(-n, -1), w.rangeBetween(-n, -2), w.rangeBetween(-1, -1)
 
@@ -137,14 +139,14 @@ def baseline_zscores(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_
         return F.when((cnt >= rules.min_baseline_points) & (sd > 0), (x - mean) / sd)
 
     scored = long.select(
-        "week_start", "week_idx", *SEGMENT, "metric",
+        *by, "week_start", "week_idx", *SEGMENT, "metric",
         F.avg("value").over(base).alias("baseline_mean"),
         zscore(F.col("value"), base).alias("z"),
         zscore(F.max("value").over(prev_row), prev_base).alias("z_prev"),
         F.count(F.lit(1)).over(prev_row).alias("has_prev"),
     )
     return scored.filter((F.col("week_idx") > 1) & (F.col("has_prev") > 0)).select(
-        "week_start", *SEGMENT, "metric", "baseline_mean", "z", "z_prev")
+        *by, "week_start", *SEGMENT, "metric", "baseline_mean", "z", "z_prev")
 
 
 def classify(change: Column, z: Column, z_prev: Column) -> tuple[Column, Column]:
@@ -173,12 +175,12 @@ SIGNAL_COLUMNS = [
 DETAIL_COLUMNS = ["baseline_mean", "total_change_pct", "gap_vs_total_pts", "sessions_change_pct"]
 
 
-def signal_severity(gapped: DataFrame, zscores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def signal_severity(gapped: DataFrame, zscores: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Critical, warning or watch signals with rule and direction; changes that are no signal drop out."""
-    joined = gapped.join(zscores, SIGNAL_KEYS, "left")
+    joined = gapped.join(zscores, [*by, *SIGNAL_KEYS], "left")
     severity, rule = classify(F.col("change_pct"), F.col("z"), F.col("z_prev"))
     return joined.select(
-        *SIGNAL_KEYS,
+        *by, *SIGNAL_KEYS,
         severity.alias("severity"), rule.alias("rule"),
         F.when(F.col("change_pct") > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"),
         "current_value", "previous_value", "change_pct",
@@ -195,9 +197,10 @@ def tracking_flags(signals: DataFrame) -> DataFrame:
     return signals.select(*SIGNAL_KEYS, "check_tracking")
 
 
-def traffic_revenue_divergence(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def traffic_revenue_divergence(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES,
+                               by: tuple[str, ...] = ()) -> DataFrame:
     """Segments whose sessions grew by a fifth or more while revenue did not follow."""
-    pairs = segment_pairs(rated, weeks, rules)
+    pairs = segment_pairs(rated, weeks, rules, by)
     s_chg = pct_change(F.col("sessions").cast("double"), F.col("prev_sessions").cast("double"))
     r_chg = pct_change(F.col("revenue"), F.col("prev_revenue"))
     hits = pairs.filter(
@@ -205,7 +208,7 @@ def traffic_revenue_divergence(rated: DataFrame, weeks: DataFrame, rules: Rules
         & (F.col("sessions_share") >= rules.min_segment_share) & (s_chg >= rules.divergence_sessions_up)
         & (r_chg <= rules.divergence_revenue_max))
     return hits.select(
-        "week_start", *SEGMENT, F.lit(DIVERGENCE_METRIC).alias("metric"),
+        *by, "week_start", *SEGMENT, F.lit(DIVERGENCE_METRIC).alias("metric"),
         F.when(r_chg <= rules.divergence_warning, F.lit("warning")).otherwise(F.lit("watch")).alias("severity"),
         F.lit("divergence").alias("rule"), F.lit("down").alias("direction"),
         F.col("revenue").cast("double").alias("current_value"), F.col("prev_revenue").cast("double").alias("previous_value"),
@@ -229,13 +232,13 @@ def _signal_order() -> list[Column]:
     ]
 
 
-def rank_signals(signals: DataFrame, divergence: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def rank_signals(signals: DataFrame, divergence: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Orders each week's signals and keeps two per segment and six for the whole shop."""
     both = signals.unionByName(divergence)
-    in_segment = Window.partitionBy("week_start", *SEGMENT).orderBy(*_signal_order())
+    in_segment = Window.partitionBy(*by, "week_start", *SEGMENT).orderBy(*_signal_order())
     cap = F.when(F.col("dimension") == "total", F.lit(rules.max_signals_total)).otherwise(F.lit(rules.max_signals_per_segment))
     kept = both.withColumn("n_in_segment", F.row_number().over(in_segment)).filter(F.col("n_in_segment") <= cap)
-    in_week = Window.partitionBy("week_start").orderBy(*_signal_order())
+    in_week = Window.partitionBy(*by, "week_start").orderBy(*_signal_order())
     return kept.withColumn("signal_rank", F.row_number().over(in_week)).drop("n_in_segment")
 
 
@@ -288,9 +291,9 @@ def weekly_headline(top: DataFrame, kpi_cmp: DataFrame, weeks: DataFrame) -> Dat
     )
 
 
-def detect_signals(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def detect_signals(rated: DataFrame, weeks: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """The ranked signals of every reported week: eligibility, gap, z-scores, severity and ranking."""
-    eligible = eligible_segments(rated, weeks, rules)
-    gapped = gap_vs_total(eligible, rated, weeks, rules)
-    scored = signal_severity(gapped, baseline_zscores(rated, weeks, rules), rules)
-    return rank_signals(scored, traffic_revenue_divergence(rated, weeks, rules), rules)
+    eligible = eligible_segments(rated, weeks, rules, by)
+    gapped = gap_vs_total(eligible, rated, weeks, rules, by)
+    scored = signal_severity(gapped, baseline_zscores(rated, weeks, rules, by), rules, by)
+    return rank_signals(scored, traffic_revenue_divergence(rated, weeks, rules, by), rules, by)

@@ -42,7 +42,7 @@ def run_ground_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = WeeklyContext(spark, data_dir)
     uniq = replies.unique_replies(ctx.replies)
     numbers = grounding.extract_numbers(uniq, keys=("reply_id", "week_start"))
-    return grounding.ground_numbers(uniq, numbers, ctx.allowed)
+    return grounding.ground_numbers(uniq, numbers, ctx.allowed).drop("contexts")
 
 
 def run_fallback_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,12 @@ def run_resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.apply_run(spark, path, resolved, resolved.select("run_id", "model"), mode="week", keys=("run_id", "model"))
 
 
+def run_brief_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Briefs that a model should write again, each with the correction to send."""
+    ctx = WeeklyContext(spark, data_dir)
+    return briefs.brief_retries(ctx.assessed, ctx.weeks)
+
+
 def run_score_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return WeeklyContext(spark, data_dir).scores
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekscope.operators import briefs, customers, history, products, signals
+from weekscope.operators import attribution, briefs, customers, history, products, reconciliation, retention, signals
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources import history as store
 from weekscope.sources.sinks import read_csv, read_week_documents, write_csv, write_week_documents
@@ -118,6 +118,20 @@ def run_purchaser_mix(spark, data_dir):
     return _ctx(spark, data_dir).purchaser_mix
 
 
+def run_cohort_retention(spark, data_dir):
+    return retention.cohort_retention(_ctx(spark, data_dir).sessions)
+
+
+def run_channel_attribution(spark, data_dir):
+    ctx = _ctx(spark, data_dir)
+    return attribution.channel_attribution(ctx.events, ctx.sessions)
+
+
+def run_revenue_reconciliation(spark, data_dir):
+    ctx = _ctx(spark, data_dir)
+    return reconciliation.revenue_reconciliation(ctx.events, ctx.weekly, ctx.product_daily)
+
+
 def run_rfm_features(spark, data_dir):
     return _ctx(spark, data_dir).rfm_features.select(
         "as_of", "user_pseudo_id", F.col("recency_days").cast("int").alias("recency_days"), "orders", "spend", "threshold", "high")

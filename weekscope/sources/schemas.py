@@ -95,9 +95,24 @@ CALENDAR_DAYS = T.StructType([
     T.StructField("event_name", T.StringType()),
 ])
 
+WEEKLY_HISTORY = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("shop_id", T.LongType()),
+    T.StructField("week_start", T.DateType()),
+    T.StructField("run_no", T.LongType()),
+    T.StructField("stored_at", T.TimestampType()),
+    T.StructField("dimension", T.StringType()),
+    T.StructField("dimension_value", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in (
+        "days_in_data", "users", "new_users", "sessions", "engaged_sessions", "sessions_with_product_view",
+        "sessions_with_add_to_cart", "sessions_with_checkout", "converting_sessions", "transactions")],
+    T.StructField("revenue", T.DoubleType()),
+])
+
 TABLE_SCHEMAS = {
     "ga_events": GA_EVENTS,
     "brief_replies": BRIEF_REPLIES,
     "lookup_requests": LOOKUP_REQUESTS,
     "calendar_days": CALENDAR_DAYS,
+    "weekly_history": WEEKLY_HISTORY,
 }
