@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekscope.config import DEFAULT_RULES, FUNNEL_STEPS, KPI_FIELDS, RATE_DEFS, SEGMENT_TABLES, Rules
+from weekscope.config import DEFAULT_RULES, FUNNEL_LABELS, FUNNEL_STEPS, KPI_FIELDS, RATE_DEFS, SEGMENT_TABLES, Rules
 from weekscope.functions.numeric import pct_change, ratio
 from weekscope.operators.marts import FIELD_COMPLETENESS_SQL, WEEKLY_DIMENSIONS_SQL
 
@@ -98,11 +98,12 @@ def funnel_comparison(rated: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def funnel_leak(rated: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Step rate changes per reported week and the step with the biggest (rounded) drop."""
+    """Step rate changes per reported week and the label of the step with the biggest (rounded) drop."""
     long = funnel_comparison(rated, weeks)
     order = {s: i for i, (s, _) in enumerate(FUNNEL_STEPS)}
     step_idx = F.coalesce(*[F.when(F.col("step") == s, F.lit(i)) for s, i in order.items()])
-    leak = F.min(F.when(F.col("change_pct").isNotNull(), F.struct(F.col("change_pct").alias("c"), step_idx.alias("i"), F.col("step").alias("s"))))
+    label = F.coalesce(*[F.when(F.col("step") == s, F.lit(text)) for s, text in FUNNEL_LABELS.items()])
+    leak = F.min(F.when(F.col("change_pct").isNotNull(), F.struct(F.col("change_pct").alias("c"), step_idx.alias("i"), label.alias("s"))))
     pivoted = long.groupBy("week_start").agg(
         *[F.max(F.when(F.col("step") == s, F.col("change_pct"))).alias(f"{short}_change_pct") for s, short in FUNNEL_STEPS],
         leak.alias("leak"),
@@ -217,7 +218,8 @@ KPI_COMPARISON_SQL = _compare_sql(_TOTAL_PAIRS_SQL, KPI_FIELDS, "kpi")
 FUNNEL_LEAK_SQL = f"""
 WITH f AS ({_compare_sql(_TOTAL_PAIRS_SQL, [s for s, _ in FUNNEL_STEPS], "step")}),
 o AS (SELECT *, CASE step WHEN 'view_to_cart_rate' THEN 0 WHEN 'cart_to_checkout_rate' THEN 1 ELSE 2 END AS i FROM f),
-leak AS (SELECT week_start, arg_min(step, (change_pct, i)) AS s, min(change_pct) AS c FROM o WHERE change_pct IS NOT NULL GROUP BY 1)
+leak AS (SELECT week_start, arg_min(CASE i WHEN 0 THEN 'Product view -> add to cart' WHEN 1 THEN 'Add to cart -> checkout'
+    ELSE 'Checkout -> purchase' END, (change_pct, i)) AS s, min(change_pct) AS c FROM o WHERE change_pct IS NOT NULL GROUP BY 1)
 SELECT o.week_start,
   max(change_pct) FILTER (WHERE step = 'view_to_cart_rate') AS view_to_cart_change_pct,
   max(change_pct) FILTER (WHERE step = 'cart_to_checkout_rate') AS cart_to_checkout_change_pct,

@@ -70,9 +70,8 @@ def weekly_payload(weeks: DataFrame, kpi_cmp: DataFrame, funnel_cmp: DataFrame,
     kpis = _cmp_map(kpi_cmp, "kpi", KPI_FIELDS, "kpis")
     steps = [s for s, _ in FUNNEL_STEPS]
     funnel_steps = _cmp_map(funnel_cmp, "step", steps, "steps", FUNNEL_LABELS)
-    label = F.coalesce(*[F.when(F.col("leak_step") == F.lit(k), F.lit(v)) for k, v in FUNNEL_LABELS.items()])
     funnel = funnel_steps.join(leak.select("week_start", F.when(F.col("leak_step").isNotNull(), F.struct(
-        label.alias("step"), F.col("leak_change_pct").alias("change_pct"))).alias("biggest_leak")), "week_start", "left").select(
+        F.col("leak_step").alias("step"), F.col("leak_change_pct").alias("change_pct"))).alias("biggest_leak")), "week_start", "left").select(
         "week_start", F.struct("steps", "biggest_leak").alias("funnel"))
 
     risks = _sorted_list(top.filter(F.col("bucket") == "risks"), ["position"], _signal_record(), "risks")
