@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekscope.llm import bit_sliced, byte_bpe, nearest, packing, quality, repeated_phrases, simhash, token_files, toxic_spans, warc
+from weekscope.llm import bit_sliced, byte_bpe, collocations, jaccard, nearest, packing, quality, repeated_phrases, simhash, token_files, toxic_spans, warc
 from weekscope.storage import store_root
 
 IDS_FILE = "byte_bpe_50k.json"
@@ -103,3 +103,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document an earlier one holds in passages of 50 words, and a digest of the others."""
     kept = repeated_phrases.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many five-word shingles each document has, and the smallest id among those that share 80 percent or more."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"), shingle=5, percent=80)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), longest=4, least=30, at_most=2000)

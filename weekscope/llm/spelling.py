@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekscope.llm.batches import text_slices, texts_of
+from weekscope.llm.batches import text_slices, texts_of, whole_groups
 from weekscope.llm.spans import lowered, numbered
 from weekscope.storage import materialize
 
@@ -137,8 +137,9 @@ def near_words(words: DataFrame, longest: int = 5, common: int = 50, max_grams:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("word").take(repeated)], names=["key", "word"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, words in _whole_lists(batches):
-            a, b = near_rows(keys, words.to_pylist())
+        for lists in whole_groups(batches, "key"):
+            words = lists.column("word")
+            a, b = near_rows(lists.column("key").to_numpy(), words.to_pylist())
             if len(a):
                 a, b = words.take(pa.array(np.concatenate([a, b]))), words.take(pa.array(np.concatenate([b, a])))
                 yield pa.RecordBatch.from_arrays([a, b], names=["word", "near"])
@@ -147,23 +148,6 @@ def near_words(words: DataFrame, longest: int = 5, common: int = 50, max_grams:
     return lists.mapInArrow(merged, "word string, near string").distinct()
 
 
-def _whole_lists(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Joins sorted batches to larger ones that end where a key ends."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            keys = table.column("key").to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield keys[:cut], table.column("word").slice(0, cut)
-            held = [table.slice(cut)]
-    if held and sum(map(len, held)):
-        table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        yield table.column("key").to_numpy(), table.column("word")
-
-
 def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int = 5, dominance: int = 5) -> DataFrame:
     """Each word of the texts with its usual form: ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``.
 
