@@ -8,7 +8,8 @@ in common with another. Pairs that the bound lets through are compared shingle b
 Which sets meet in a tree is decided by shingles too. Put all shingles in one order; then similar sets have one in common
 among the first few of each. Common shingles come last in that order, so a line that many documents share brings
 nobody together. Of the sets that meet, all are first compared with one of them. Only sets that this leaves in
-different components are searched for further links, so a crowd of near copies needs no comparison of all its pairs.
+different components are searched for further links, the likeliest first, so a crowd of near copies needs no comparison
+of all its pairs.
 """
 
 from __future__ import annotations
@@ -56,6 +57,27 @@ def alike(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * overlap >= percent * sizes
 
 
+def spanning_forest(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Which links between the nodes ``a`` and ``b`` (small numbers) make a forest of greatest weight."""
+    order = np.argsort(-weight, kind="stable")
+    group, chosen = np.arange(max(a.max(), b.max()) + 1), []
+    ends = np.stack([a, b], axis=1)[order]
+    left = np.arange(len(a))
+    while len(left := left[group[ends[left, 0]] != group[ends[left, 1]]]):
+        sides = group[ends[left]]
+        nodes, first = np.unique(sides, return_index=True)  # each group's heaviest link comes first
+        best = sides[first // 2]
+        chosen.append(np.unique(left[first // 2]))
+        into = np.arange(len(group))
+        into[nodes] = best.sum(axis=1) - nodes  # the other end
+        mutual = np.flatnonzero((into[into] == np.arange(len(into))) & (np.arange(len(into)) < into))
+        into[mutual] = mutual
+        while (into[into] != into).any():
+            into = into[into]
+        group = into[group]
+    return order[np.concatenate(chosen)]
+
+
 class CountTree:
     """An R-tree over sets as points of group counts."""
 
@@ -70,8 +92,11 @@ class CountTree:
             starts = np.arange(0, len(points), FANOUT)
             self._levels.append((np.maximum.reduceat(points, starts), np.minimum.reduceat(least, starts)))
 
-    def pairs(self, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of different ``roots`` that may be similar, each pair once."""
+    def pairs(self, roots: np.ndarray, spanning: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of different ``roots`` that may be similar, each pair once.
+
+        ``spanning`` leaves only the likeliest pairs that are needed to join all roots that any pairs join.
+        """
         count, top = len(self.points), len(self._levels[-1][0])
         asked, box = np.repeat(np.arange(count), top), np.tile(np.arange(top), count)
         for depth in range(len(self._levels) - 1, -1, -1):
@@ -91,7 +116,13 @@ class CountTree:
                 asked, box = np.repeat(asked, FANOUT), (box[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 asked, box = asked[box < below], box[box < below]
         differ = roots[asked] != roots[box]
-        return asked[differ], box[differ]
+        asked, box = asked[differ], box[differ]
+        if spanning and len(asked):
+            overlap = np.concatenate([np.minimum(self.points[a], self.points[b]).sum(axis=1, dtype=np.int64) for a, b in zip(*(np.split(x, range(step, len(x), step)) for x in (asked, box)))])
+            _, numbers = np.unique(roots, return_inverse=True)
+            kept = spanning_forest(numbers[asked], numbers[box], overlap / (self.sizes[asked] + self.sizes[box]))
+            asked, box = asked[kept], box[kept]
+        return asked, box
 
 
 def common_shingles(docs: DataFrame, shingle: int, at_most: int = 1 << 20, least: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -179,8 +210,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, points: DataFrame, shingle: int,
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
 
-def _searched(met: DataFrame, points: DataFrame, percent: int, block: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets under one ``key`` that may be similar and have different roots.
+def _searched(met: DataFrame, points: DataFrame, percent: int, block: int, spanning: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets under one ``key`` that may be similar and have different roots; see ``CountTree.pairs``.
 
     A key with more than ``block`` sets is dealt into blocks, and every two blocks meet in a tree of their own.
     """
@@ -194,9 +225,9 @@ def _searched(met: DataFrame, points: DataFrame, percent: int, block: int) -> Da
             for begin, end in zip(begins, begins[1:]):
                 if (roots[begin:end] != roots[begin]).any():
                     tree = CountTree([np.frombuffer(counts[i].as_buffer(), np.uint8) for i in range(begin, end)], sizes[begin:end], percent)
-                    found.append(tuple(ids[begin + rows] for rows in tree.pairs(roots[begin:end])))
-            a, b = (np.concatenate(side) for side in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                    found.append(tuple(ids[begin + rows] for rows in tree.pairs(roots[begin:end], spanning)))
+            pairs = np.unique(np.sort(np.stack([np.concatenate(side) for side in zip(*found)], axis=1), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     keys = met.groupBy("key").agg(F.count("*").alias("sets"), F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     keys = keys.select("key", F.ceil(F.col("sets") / block).alias("blocks"))
@@ -220,18 +251,18 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, bloc
     with_id = marked.where("doc_id is not null and set_id is not null")
     points = materialize(with_id.select("set_id", "n", "counts").dropDuplicates(["set_id"]))
 
-    keyed = with_id.select("set_id", F.explode("keys").alias("key")).distinct()
+    keyed = with_id.select("set_id", F.explode("keys").alias("key"))
     first = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    met = materialize(keyed.withColumn("first", first).where("set_id <> first"))
+    met = materialize(keyed.withColumn("first", first).where("set_id <> first").distinct())
     pairs = materialize(_possible(met.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct(), points, percent))
     links = materialize(_similar(pairs, docs, with_id, shingle, percent))
-
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    rooted = met.select("key", "set_id").join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-    further = materialize(_searched(materialize(rooted), points, percent, block))
-    links = links.union(_similar(further, docs, with_id, shingle, percent))
+    for spanning in (True, False):  # first the pairs that would join most, then all that are still open
+        rooted = materialize(met.select("key", "set_id").join(roots, "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root")))
+        found = materialize(_searched(rooted, points, percent, block, spanning))
+        links = materialize(links.union(_similar(found, docs, with_id, shingle, percent)))
+        roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
 
-    roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     grouped = narrow.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     named = grouped.join(names, "root", "left")
