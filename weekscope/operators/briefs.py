@@ -188,26 +188,28 @@ def score_briefs(resolved: DataFrame, payloads: DataFrame, fallbacks: DataFrame)
     )
 
 
-def _pct_true(c: Column) -> Column:
-    return F.round(F.avg(F.when(c.isNotNull(), c.cast("double"))) * 100.0, 1)
-
-
 def model_scorecard(scores: DataFrame) -> DataFrame:
-    """Per model: weeks, validated and first-try shares, fallbacks, format failures and score means."""
-    return scores.groupBy("model").agg(
-        F.count(F.lit(1)).alias("weeks"),
-        F.round(F.avg((F.col("status") == "validated").cast("double")) * 100.0, 1).alias("validated_pct"),
-        _pct_true(F.col("first_try_pass")).alias("first_try_pass_pct"),
-        F.round(F.avg("invented_numbers_first_try"), 1).alias("invented_numbers_first_try_avg"),
-        F.count_if(F.col("status") == "fallback").alias("fallbacks"),
-        F.sum("format_failures").cast("long").alias("format_failures"),
-        _pct_true(F.col("tracking_flag_respected")).alias("tracking_flags_respected_pct"),
-        F.count_if(F.col("action_on_placeholder")).alias("actions_on_placeholders"),
-        _pct_true(F.col("calendar_used")).alias("calendar_used_pct"),
-        F.round(F.avg("latency_s"), 1).alias("avg_latency_s"),
-        F.round(F.avg("prompt_tokens"), 1).alias("avg_prompt_tokens"),
-        F.round(F.avg("completion_tokens"), 1).alias("avg_completion_tokens"),
-    )
+    """How each model did over all weeks that it was asked for.
+
+    Three questions in turn: could its briefs be used, could they be trusted, and what did they take? Shares are in
+    percent of the weeks that the question applies to; a share or mean over no weeks is NULL.
+    """
+    share = lambda met: F.round(100 * F.avg(met.cast("int")), 1)
+    mean = lambda column: F.round(F.avg(column), 1)
+    usable = {
+        "briefs_used_pct": share(F.col("status") == "validated"),
+        "used_at_once_pct": share(F.col("first_try_pass")),
+        "weeks_on_fallback": F.count_if(F.col("status") == "fallback"),
+        "unreadable_replies": F.sum("format_failures").cast("long"),
+    }
+    trusted = {
+        "invented_numbers": mean("invented_numbers_first_try"),
+        "tracking_doubts_kept_pct": share(F.col("tracking_flag_respected")),
+        "events_mentioned_pct": share(F.col("calendar_used")),
+        "weeks_acting_on_placeholders": F.count_if("action_on_placeholder"),
+    }
+    taken = {"seconds": mean("latency_s"), "tokens": mean(F.col("prompt_tokens") + F.col("completion_tokens"))}
+    return scores.groupBy("model").agg(F.count("*").alias("weeks"), *(c.alias(name) for name, c in (usable | trusted | taken).items()))
 
 
 def best_model(resolved: DataFrame) -> DataFrame:

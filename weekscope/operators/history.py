@@ -1,11 +1,11 @@
-"""Views over the run history: metric snapshots, trends, signal search, week look-ups and report rows."""
+"""Views over the run history: metric snapshots, trends, signal search, week look-ups and run rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekscope.config import DEFAULT_RULES, REPORT_KPI_ROWS, SNAPSHOT_METRICS, Rules
+from weekscope.config import DEFAULT_RULES, SNAPSHOT_METRICS, Rules
 from weekscope.operators.kpis import COMPLETE_WEEKS_SQL, KPI_RATES_SQL, reported_weeks
 from weekscope.operators.signals import metric_label
 
@@ -84,53 +84,6 @@ def nearest_week(requests: DataFrame, weeks: DataFrame) -> DataFrame:
     return keyed.join(iv, cond, "left").drop("_key", "lower", "upper")
 
 
-def _fmt(value: Column, kind: str) -> Column:
-    text = {
-        "money0": F.concat(F.lit("$"), F.format_number(value, 0)),
-        "money2": F.concat(F.lit("$"), F.format_number(value, 2)),
-        "pct": F.concat(F.format_string("%.2f", value), F.lit("%")),
-        "int": F.format_number(value, 0),
-    }[kind]
-    return F.when(value.isNull(), F.lit("n/a")).otherwise(text)
-
-
-def report_kpi_rows(kpi_cmp: DataFrame) -> DataFrame:
-    """Seven formatted KPI rows per week for the printable report."""
-    rows = None
-    for pos, (kpi, label, kind) in enumerate(REPORT_KPI_ROWS, start=1):
-        chg = F.col("change_pct")
-        part = kpi_cmp.filter(F.col("kpi") == kpi).select(
-            "week_start", F.lit("kpi").alias("row_type"), F.lit(pos).alias("position"), F.lit(label).alias("label"),
-            _fmt(F.col("current"), kind).alias("current"), _fmt(F.col("previous"), kind).alias("previous"),
-            F.when(chg.isNull(), F.lit("n/a")).otherwise(F.concat(F.format_string("%+.1f", chg), F.lit("%"))).alias("change"),
-            F.when(chg.isNull(), F.lit("")).when(chg < 0, F.lit("down")).otherwise(F.lit("up")).alias("direction"),
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
-
-
-def report_rows(kpi_cmp: DataFrame, caveats: DataFrame, notes: DataFrame, max_caveats: int = 5) -> DataFrame:
-    """KPI rows plus the brief's caveats merged with quality notes (distinct, first five) per week.
-
-    ``caveats`` has ``week_start`` and ``data_caveats`` (array of text); ``notes`` is the quality-note
-    table, repeated in every week.
-    """
-    note_list = notes.agg(F.sort_array(F.collect_list(F.struct("note_order", "note"))).alias("n")).select(
-        F.transform("n", lambda x: x["note"]).alias("notes"))
-    weeks = kpi_cmp.select("week_start", F.lit(1).alias("_one")).distinct()
-    # The quality notes are one row for the whole window, attached to every week by a constant key.
-    merged = (
-        weeks.join(caveats, "week_start", "left").join(F.broadcast(note_list.withColumn("_one", F.lit(1))), "_one", "left")
-        .select("week_start", F.slice(F.array_distinct(F.concat(
-            F.coalesce("data_caveats", F.array().cast("array<string>")),
-            F.coalesce("notes", F.array().cast("array<string>")))), 1, max_caveats).alias("items"))
-        .select("week_start", F.posexplode("items").alias("pos", "label"))
-        .select("week_start", F.lit("caveat").alias("row_type"), (F.col("pos") + 1).alias("position"), "label",
-                *[F.lit(None).cast("string").alias(c) for c in ("current", "previous", "change", "direction")])
-    )
-    return report_kpi_rows(kpi_cmp).unionByName(merged)
-
-
 def run_rows(kpi_cmp: DataFrame, counts: DataFrame, headlines: DataFrame, weeks: DataFrame, mode: str) -> DataFrame:
     """One run row per reported week: revenue, its change, risk counts and headline."""
     rev = kpi_cmp.filter(F.col("kpi") == "revenue").select(

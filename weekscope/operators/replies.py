@@ -54,7 +54,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(~valid, F.lit("bad_json"))
     )
     keys = F.json_object_keys("_cand")
-    only_value = F.from_json("_cand", "map<string,string>")[F.get(keys, 0)]
+    # As text, so that the order of keys is kept; a repeated wrapper key counts with its last value.
+    only_value = F.element_at(F.map_values(F.from_json("_cand", "map<string,string>")), -1)
     inner = F.get(F.map_values(F.try_parse_json("_cand").try_cast("map<string,variant>")), 0)
     unwrap = (F.size(F.array_distinct(keys)) == 1) & F.coalesce(F.startswith(F.schema_of_variant(inner), F.lit("OBJECT")), F.lit(False))
     brief_text = F.when(error.isNull(), F.when(unwrap, only_value).otherwise(F.col("_cand")))

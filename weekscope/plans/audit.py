@@ -54,10 +54,10 @@ RESOLVED_COLUMNS = ["run_id", "model", "week_start", "status", "validated_attemp
 
 
 def run_resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolved attempts, applied to the stored audit history: each (run, model) is replaced whole."""
+    """Resolved attempts; the stored audit history is replaced for each run and model."""
     resolved = WeeklyContext(spark, data_dir).resolved.select(*RESOLVED_COLUMNS)
     path = os.path.join(dataset_store(spark, data_dir), "history", "audit")
-    return store.apply_run(spark, path, resolved, resolved.select("run_id", "model"), mode="week", keys=("run_id", "model"))
+    return store.store_run(spark, path, resolved, resolved.select("run_id", "model"), keys=("run_id", "model"))
 
 
 def run_brief_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekscope.operators import attribution, briefs, customers, history, products, reconciliation, retention, signals
+from weekscope.operators import attribution, briefs, customers, fact_sheet, history, products, reconciliation, retention, signals
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources import history as store
 from weekscope.sources.sinks import read_csv, read_week_documents, write_csv, write_week_documents
@@ -93,10 +93,10 @@ def signal_history_path(spark, data_dir, table: str) -> str:
 
 
 def run_rank_signals(spark, data_dir):
-    """Ranked signals of every reported week, applied to the stored signal history (all weeks run)."""
+    """Ranked signals of every reported week; the stored signal history is replaced for those weeks."""
     ctx = _ctx(spark, data_dir)
-    stored = store.apply_run(spark, signal_history_path(spark, data_dir, "signals"), history.signal_rows(ctx.ranked),
-                             ctx.weeks.filter(F.col("week_idx") > 1).select("week_start"), mode="week")
+    stored = store.store_run(spark, signal_history_path(spark, data_dir, "signals"), history.signal_rows(ctx.ranked),
+                             ctx.weeks.filter(F.col("week_idx") > 1).select("week_start"))
     return stored.select(*SIGNAL_COLUMNS, F.col("signal_rank").cast("int").alias("signal_rank"))
 
 
@@ -175,11 +175,9 @@ def run_weekly_payload(spark, data_dir):
 
 
 def run_metric_snapshots(spark, data_dir):
-    """Metric snapshots of every week; the snapshot history is replaced for the weeks run."""
+    """Metric snapshots of every week, complete or not; the snapshot history is replaced for those weeks."""
     ctx = _ctx(spark, data_dir)
-    snaps = ctx.snapshots
-    return store.apply_run(spark, signal_history_path(spark, data_dir, "metric_snapshots"), snaps,
-                           ctx.weeks.select("week_start"), mode="week")
+    return store.store_run(spark, signal_history_path(spark, data_dir, "metric_snapshots"), ctx.snapshots, ctx.weekly)
 
 
 def run_metric_trend(spark, data_dir, metric: str = "revenue"):
@@ -205,7 +203,7 @@ def run_report_rows(spark, data_dir):
     caveats = chosen.select("week_start", "run_id", F.coalesce(
         F.col("validated_brief.data_caveats"), F.col("fb.data_caveats")).alias("data_caveats")).groupBy("week_start").agg(
         F.max_by("data_caveats", F.when(F.col("data_caveats").isNotNull(), F.col("run_id"))).alias("data_caveats"))
-    return history.report_rows(ctx.kpi_comparison, caveats, ctx.quality_notes)
+    return fact_sheet.fact_sheet(ctx.kpi_comparison, caveats, ctx.quality_notes)
 
 
 SECTION_OF = {"channel": "channels", "device": "devices", "country": "countries", "campaign": "campaigns"}
