@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from weekscope.config import DEFAULT_RULES, Rules
-from weekscope.operators import briefs, customers, grounding, history, kpis, marts, payload, products, signals
+from weekscope.operators import briefs, customers, grounding, history, kpis, marts, payload, products, signals, summaries
 from weekscope.operators import events as ev
 from weekscope.operators import sessions as se
 from weekscope.sources.readers import read_table, scan_events
@@ -111,6 +111,14 @@ class WeeklyContext:
     def weekly_products(self) -> DataFrame:
         return marts.weekly_products(self.product_daily)
 
+    @cached_property
+    def channel_visitors(self) -> DataFrame:
+        return self._mart("channel_visitors", lambda: summaries.channel_visitors(self.sessions))
+
+    @cached_property
+    def weekly_order_values(self) -> DataFrame:
+        return self._mart("weekly_order_values", lambda: summaries.weekly_order_values(self.transactions))
+
     @cached_property
     def completeness(self) -> DataFrame:
         return self._keep(marts.field_completeness(self.sessions, self.product_daily))

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekscope.operators import attribution, briefs, customers, fact_sheet, history, products, reconciliation, retention, signals
+from weekscope.operators import (
+    attribution, baskets, briefs, customers, drivers, fact_sheet, history, products, reconciliation, retention, signals, summaries, timelines,
+)
 from weekscope.plans.context import WeeklyContext
 from weekscope.sources import history as store
 from weekscope.sources.sinks import read_csv, read_week_documents, write_csv, write_week_documents
@@ -132,6 +134,38 @@ def run_revenue_reconciliation(spark, data_dir):
     return reconciliation.revenue_reconciliation(ctx.events, ctx.weekly, ctx.product_daily)
 
 
+def explain_revenue_change(spark, data_dir):
+    ctx = _ctx(spark, data_dir)
+    return drivers.revenue_drivers(ctx.sessions, ctx.weeks)
+
+
+def bought_together(spark, data_dir):
+    return baskets.bought_together(_ctx(spark, data_dir).events)
+
+
+def inactivity_visits(spark, data_dir, gap_minutes: int = 30):
+    return timelines.inactivity_visits(_ctx(spark, data_dir).events, gap_minutes)
+
+
+def overlapping_visits(spark, data_dir):
+    return timelines.overlapping_visits(_ctx(spark, data_dir).events)
+
+
+def audience_overlap(spark, data_dir, first: str | None = None, last: str | None = None):
+    """Visitors that channels share between two dates; the daily summaries are stored and serve every range."""
+    return summaries.audience_overlap(_ctx(spark, data_dir).channel_visitors, first, last)
+
+
+def order_value_percentiles(spark, data_dir, sets=None):
+    """Typical and high order values; the weekly summaries are stored and serve every set of weeks.
+
+    ``sets`` has a row (``week_start``, ``week``) for each week of a set; by default each reported week is taken
+    together with the three before it.
+    """
+    ctx = _ctx(spark, data_dir)
+    return summaries.order_value_percentiles(ctx.weekly_order_values, sets or summaries.last_weeks(ctx.weeks))
+
+
 def run_rfm_features(spark, data_dir):
     return _ctx(spark, data_dir).rfm_features.select(
         "as_of", "user_pseudo_id", F.col("recency_days").cast("int").alias("recency_days"), "orders", "spend", "threshold", "high")
