@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekscope.functions.numbers import number_contexts, number_matches, number_struct
+from weekscope.storage import materialize
 
 # Numbers are compared to a billionth, so further decimals can't tell two of them apart.
 MAX_DECIMALS = 9
@@ -19,6 +20,8 @@ MAX_DECIMALS = 9
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 SCALES = {"": 1, "%": 1, "k": 1000, "m": 1000000}
 KEY_TYPE = "decimal(38,9)"
+# Small counts in running text, such as "three actions" or "2 weeks", need no support.
+EXEMPT = "decimals = 0 and suffix = '' and value <= 10"
 
 
 def extract_numbers(replies: DataFrame, text_col: str = "reply_text", keys: tuple[str, ...] = ("reply_id",)) -> DataFrame:
@@ -89,8 +92,7 @@ def ground_numbers(texts: DataFrame, numbers: DataFrame, allowed: DataFrame, key
     Unsuffixed integers up to 10 are exempt ("three actions", "2 weeks").
     """
     keys = list(keys)
-    exempt = (F.col("decimals") == 0) & (F.col("suffix") == "") & (F.col("value") <= 10)
-    checked = numbers.filter(~exempt)
+    checked = numbers.filter(~F.expr(EXEMPT))
     matched = number_keys(checked, keys).join(allowed_keys(allowed), ["week_start", "kind", "scale", "digits", "key"], "left_semi")
     invalid = checked.join(matched.select(*keys, "pos").distinct(), [*keys, "pos"], "left_anti")
     per_text = checked.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("numbers_checked"))
@@ -104,3 +106,35 @@ def ground_numbers(texts: DataFrame, numbers: DataFrame, allowed: DataFrame, key
                 F.coalesce(F.col("bad.text"), none).alias("invalid"), F.coalesce(F.col("bad.context"), none).alias("contexts"))
         .withColumn("passed", F.size("invalid") == 0)
     )
+
+
+def text_fields(docs: DataFrame, doc_col: str, keys: tuple[str, ...] = ("reply_id",)) -> DataFrame:
+    """Every text inside JSON objects, at any depth: ``keys``, its ``field`` (such as ``actions[1].evidence``) and ``text``.
+
+    Each round opens one level of all documents at once, so there are as many rounds as the deepest document has levels.
+    """
+    level = docs.select(*keys, F.lit("").alias("field"), F.col(doc_col).alias("json"))
+    found = None
+    while True:
+        opened = level.select(*keys, "field", F.try_parse_json("json").alias("value")).lateralJoin(level.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("pos", "key", "item"))
+        name = F.when(F.col("key").isNull(), F.concat("field", F.lit("["), F.col("pos").cast("string"), F.lit("]"))).otherwise(
+            F.concat("field", F.when(F.col("field") == "", F.lit("")).otherwise(F.lit(".")), "key"))
+        kind = F.regexp_extract(F.schema_of_variant("item"), "^[A-Z]+", 0)
+        opened = materialize(opened.select(*keys, name.alias("field"), kind.alias("kind"), F.when(kind == "STRING", F.col("item").cast("string")).otherwise(F.to_json("item")).alias("json")))
+        texts = opened.where("kind = 'STRING'").select(*keys, "field", F.col("json").alias("text"))
+        found = texts if found is None else found.unionByName(texts)
+        level = opened.where("kind in ('OBJECT', 'ARRAY')").select(*keys, "field", "json")
+        if level.isEmpty():
+            return found
+
+
+def trace_numbers(briefs: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each number in the texts of parsed briefs with its ``field``, and whether the week's data has it (``supported``).
+
+    ``pos`` counts all numbers of a text; those that need no support, such as "3 actions", are left out.
+    """
+    keys = ["reply_id", "field"]
+    texts = text_fields(briefs, "brief_json", ("reply_id", "week_start"))
+    numbers = materialize(extract_numbers(texts, "text", ("reply_id", "week_start", "field")).where(~F.expr(EXEMPT)))
+    matched = number_keys(numbers, keys).join(allowed_keys(allowed), ["week_start", "kind", "scale", "digits", "key"], "left_semi").select(*keys, "pos", F.lit(True).alias("found")).distinct()
+    return numbers.join(matched, [*keys, "pos"], "left").select(*keys, "pos", "text", "value", "context", F.coalesce("found", F.lit(False)).alias("supported"))

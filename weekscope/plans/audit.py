@@ -78,3 +78,7 @@ def run_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.best_model(WeeklyContext(spark, data_dir).resolved)
 
 
+def trace_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brief field of every number in the stored replies, and whether the week's data supports it."""
+    ctx = WeeklyContext(spark, data_dir)
+    return grounding.trace_numbers(replies.parse_replies(ctx.replies).where("ok"), ctx.allowed)
