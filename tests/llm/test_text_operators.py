@@ -100,6 +100,15 @@ def test_byte_bpe_equals_the_library(docs, empty):
     assert byte_bpe.encode_documents(empty, RANKS).count() == 0
 
 
+def test_every_character_is_split_as_by_the_library():
+    with open(RANKS, "rb") as lines:
+        ranks = {byte_bpe.base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
+    library, merger = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), byte_bpe.piece_merger(RANKS)
+    for begin in range(0, 0x110000, 0x4000):
+        text = "".join(f"a{chr(c)}1{chr(c)}{chr(c)}." for c in range(begin, begin + 0x4000) if not 0xD800 <= c < 0xE000)
+        assert b"".join(merger[p] for p in byte_bpe.split_pieces([text])[0]) == np.array(library.encode_ordinary(text), "<u4").tobytes(), hex(begin)
+
+
 def test_repeated_windows_are_removed(docs, empty):
     found = {r.doc_id: r for r in repeated_phrases.remove_repeated_passages(docs).collect()}
     first = {}

@@ -44,3 +44,19 @@ def test_empty_tables_give_nothing(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert bit_sliced.top_inner_products(table, F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(table, F.lit(True)).count() == 0
+
+
+def test_sparse_large_and_repeated_vectors(spark):
+    """One-hot, zero and very large vectors, ids that occur twice, and ids with two different vectors."""
+    held = {20 * i: [float(i == j) for j in range(3)] for i in range(3)} | {1: [0.0, 0.0, 0.0], 60: [0.0, 0.0, 0.0], 2: [3e5, -3e5, 1.0], 3: [-2.0, 0.5, 3e5], 4: [1e15, 1.0, -1e15], 80: [-1e15, 2.0, 1e15]}
+    rows = [*held.items(), *list(held.items())[:4], (2, [1.0, 2.0, 3.0]), (60, [-1.0, 0.0, 0.0])]
+    found = bit_sliced.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    codes = {i: [math.floor(64 * x) for x in v] for i, v in held.items()}
+    got = {}
+    for row in found.orderBy("query_id", "rank").collect():
+        got.setdefault(row.query_id, []).append((row.vec_id, row.score))
+    for query in (i for i in codes if i % 20 == 0):
+        best = sorted((-sum(a * b for a, b in zip(codes[query], v)), i) for i, v in codes.items() if i != query)[:5]
+        assert got[query] == [(i, -s if abs(s) < 1 << 63 else None) for s, i in best]
+    near = nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, round(r.score, 6)) for r in near] == [(20, 1.414214), (40, 1.414214), (60, 2.0)]  # the zero vector of 60 takes no part

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 from weekscope.llm.batches import text_slices, texts_of
@@ -30,7 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LETTER, NUMBER, OTHER, SHORT, LONG, MORE, GLUE, ALONE, BREAK = range(9)
 # States: what the piece read so far is. FRESH: the next character begins a piece.
 FRESH, LETTERS, NUMBERS, OTHERS, GLUED, SPACES, TWO_LEFT, ONE_LEFT = range(8)
-_SPACES = "\t\n\v\f\r \x85\xa0                　"
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -98,12 +97,20 @@ def _scan() -> _Scan:
     return _Scan()
 
 
+def _matched(pattern: str, text: str) -> np.ndarray:
+    """Code points of the characters that the library's own regular expressions match, whatever Unicode version it has."""
+    single_bytes = {bytes([b]): b for b in range(256)}
+    matches = tiktoken.Encoding("characters", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}).encode_ordinary(text)
+    return np.frombuffer(bytes(matches).decode().encode("utf-32-le"), "<u4")
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """LETTER, NUMBER, OTHER or MORE (for white space) by code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.int8, sys.maxunicode + 1)
-    table[[ord(c) for c in _SPACES]] = MORE
+    table = np.full(sys.maxunicode + 1, OTHER, np.int8)
+    characters = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", MORE)):
+        table[_matched(pattern, characters)] = kind
     return table
 
 
@@ -141,12 +148,10 @@ class PieceMerger(dict):
     """Maps a piece to its ids (little-endian unsigned 32-bit). Holds at most ``max_pieces``; then the later half goes."""
 
     def __init__(self, ranks_path: str, max_pieces: int = 500_000):
-        import tiktoken
-
         super().__init__()
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self._merge = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._max_pieces = max_pieces
         by_id = sorted(ranks.items(), key=lambda item: item[1])
         self.token_bytes = np.frombuffer(b"".join(t for t, _ in by_id), np.uint8)

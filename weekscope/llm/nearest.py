@@ -71,8 +71,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries. Distances are in double precision.
     Rows without an id and vectors that are null, empty, zero or hold a null or non-finite component take no part.
-    Vectors are only compared with those of equal length. Rows that repeat an id are candidates of their own, but
-    not for queries of that id.
+    Vectors are only compared with those of equal length. Rows that repeat an id count once; of different vectors the
+    greatest counts.
     """
     embedding = F.col("embedding")
     usable = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(embedding, lambda x: x != 0)
@@ -88,4 +88,4 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
                 found += [(query_id, vec_id, distance) for query_id, best in zip(ids.tolist(), nearest) for distance, vec_id in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    return best_per_query(rows, is_query, search, "double", F.asc("score"), k)
+    return best_per_query(rows, is_query, search, "double", True, k)
