@@ -29,36 +29,48 @@ _SHARD = pa.schema(
 )
 
 
-def replace_pairs(ids: np.ndarray, first_symbol: int, rounds: int = 8, at_most: int = 4096, at_least: int = 32) -> tuple[np.ndarray, np.ndarray]:
+def replace_pairs(ids: np.ndarray, first_symbol: int, at_least: int = 32) -> tuple[np.ndarray, np.ndarray]:
     """Replaces frequent pairs by symbols from ``first_symbol`` on. Returns what is left and each symbol's pair.
 
-    A round replaces up to ``at_most`` pairs that occur ``at_least`` times. Where two of them overlap, the more
-    frequent one wins, then the left one. Rounds end when no such pair is left.
+    A round counts the pairs of neighbours and replaces all that occur ``at_least`` times. Where two of them overlap, the
+    more frequent one wins, then the left one. Counts of old pairs only fall, so later rounds look no further than the
+    places beside new symbols and those where a frequent pair was left. Rounds end when there are none.
     """
     symbols, found = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
-    slot_bits = 18
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - slot_bits)).astype(np.intp)
-        holder = np.zeros(1 << slot_bits, np.uint64)
-        holder[slots] = pairs  # pairs that share a slot wait for a later round
-        counts = np.bincount(slots[holder[slots] == pairs], minlength=1 << slot_bits)
-        best = np.argsort(-counts, kind="stable")[:at_most]
-        best = best[counts[best] >= at_least]
-        if not len(best):
-            break
-        rank = np.full(1 << slot_bits, at_most, np.int32)
-        rank[best] = np.arange(len(best))
-        ranks = np.where(holder[slots] == pairs, rank[slots], at_most)
-        chosen = ranks < at_most
-        chosen[1:] &= ranks[1:] < ranks[:-1]
-        chosen[:-1] &= ranks[:-1] <= ranks[1:]
-        at = np.flatnonzero(chosen)
-        symbols[at] = first_symbol + sum(map(len, found)) + ranks[at]
-        symbols = np.delete(symbols, at + 1)
-        found.append(np.stack([holder[best] >> np.uint64(32), holder[best] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+    factor = 0x9E3779B97F4A7C15
+    open_places, next_symbol = np.ones(len(symbols), bool), first_symbol
+    while len(places := np.flatnonzero(open_places[:-1])):
+        pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+        slot_bits = min(18, len(places).bit_length() + 1)
+        slots = 1 << slot_bits
+        slot = ((pairs * np.uint64(factor)) >> np.uint64(64 - slot_bits)).astype(np.intp)
+        factor = factor * 0xD1342543DE82EF95 % (1 << 64)
+        holder = np.empty(slots, np.uint64)
+        holder[slot] = pairs
+        slot[holder[slot] != pairs] = slots  # pairs that share a slot wait for the next round, which deals them out anew
+        counts = np.bincount(slot, minlength=slots + 1)[:slots]
+        frequent = np.flatnonzero(counts >= at_least)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        rank = np.full(slots + 1, len(frequent) + 1, np.int32)
+        rank[slots] = len(frequent)
+        rank[frequent] = np.arange(len(frequent))
+        ranks = rank[slot]
+        open_places[places[ranks > len(frequent)]] = False
+        chosen, beside = ranks < len(frequent), places[1:] == places[:-1] + 1
+        equal = np.append(False, beside & (ranks[1:] == ranks[:-1]))  # a symbol in a row: every other pair
+        order = np.arange(len(ranks))
+        equal &= (order - np.maximum.accumulate(np.where(equal, 0, order))) % 2 == 0
+        chosen[1:] &= ~beside | (ranks[1:] < ranks[:-1]) | equal[1:]
+        chosen[:-1] &= ~beside | (ranks[:-1] <= ranks[1:])
+        at, ranks = places[chosen], ranks[chosen]
+        if len(at):
+            used = np.bincount(ranks, minlength=len(frequent)) > 0
+            symbols[at] = next_symbol - 1 + np.cumsum(used)[ranks]
+            replaced = holder[frequent[used]]
+            found.append(np.stack([replaced >> np.uint64(32), replaced & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+            next_symbol += len(replaced)
+            open_places[at], open_places[np.maximum(at - 1, 0)] = True, True
+            symbols, open_places = np.delete(symbols, at + 1), np.delete(open_places, at + 1)
     return symbols, np.concatenate(found)
 
 
