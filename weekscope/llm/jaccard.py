@@ -262,6 +262,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, bloc
         found = materialize(_searched(rooted, points, percent, block, spanning))
         links = materialize(links.union(_similar(found, docs, with_id, shingle, percent)))
         roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
+        # The forest reaches every component that any possible pair lies in, so only those are left to search.
+        ends = found.select(F.col("a").alias("set_id")).union(found.select("b"))
+        met = rooted.join(rooted.join(ends, "set_id", "left_semi").select("root").distinct(), "root", "left_semi")
 
     grouped = narrow.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
