@@ -4,8 +4,9 @@ Only the longest windows are counted: at every word the ``longest`` words from t
 where a piece of text ends. A phrase begins as many windows as it has occurrences, so a ROLLUP over the columns sums
 the counts of all shorter phrases from those of the windows.
 
-Most word pairs are rare, and no phrase that is frequent enough holds a rare one. A first pass counts pairs by hash;
-windows are padded from a rare pair on. Pairs that share a hash only leave a window longer than needed.
+Most runs of words are rare, and no phrase that is frequent enough holds a rare one. So the runs are counted by hash
+first, pairs before longer ones, and windows are padded from where they would become rare. Runs that share a hash only
+leave a window longer than needed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,13 @@ _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(10, 14)]] = True
 _GAPS = _CUTS.copy()
 _GAPS[[9, 32]] = True
-_PAIR_BITS = 28
+_HASH_BITS = 28
+_LOW_BITS = 16
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """For each language of each slice of texts: word numbers, their strings, which words the next one follows in the
-    same piece, and a hash of every word with the next."""
+    """For each language of each slice of texts: word numbers, their strings, a hash of every word, and whether the next
+    word belongs to the same piece."""
     for part in text_slices(batches):
         texts: dict[str, list[str]] = {}
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
@@ -42,56 +45,96 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
         for lang, own in texts.items():
             data, _ = lowered(own)
             starts, codes, words = numbered(data, ~_GAPS[data])
-            if not len(codes):
-                continue
-            piece = np.searchsorted(np.flatnonzero(_CUTS[data]), starts)
-            joined = np.append(piece[1:] == piece[:-1], False)
-            seed = xxhash.xxh64_intdigest(lang)
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))[codes]
-            pairs = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -1)) >> np.uint64(64 - _PAIR_BITS)
-            yield lang, codes, words, joined, pairs.astype(np.int64)
+            if len(codes):
+                piece = np.searchsorted(np.flatnonzero(_CUTS[data]), starts)
+                seed = xxhash.xxh64_intdigest(lang)
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))[codes]
+                yield lang, codes, words, hashes, np.append(piece[1:] == piece[:-1], False)
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for each hash of two neighbouring words: whether pairs of that hash occur ``least`` times or more.
+def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
+    """Each place's value so many places later; zero beyond the end."""
+    return np.concatenate([values[steps:], np.zeros(min(steps, len(values)), values.dtype)])
 
-    The bits take 32 MB, whatever the corpus holds.
+
+def _runs(hashes: np.ndarray, joined: np.ndarray, longest: int, frequent: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of 2 to ``longest`` words from each place on: their length, hashes, and which of them may be frequent.
+
+    ``frequent`` has a bit for each hash of the lengths counted so far; a run is out once a part of it is rare.
     """
+    run, before = hashes, np.ones(len(hashes), bool)
+    for size in range(2, longest + 1):
+        run = mixed(run * np.uint64(0x9E3779B97F4A7C15) + _ahead(hashes, size - 1))
+        slots = (run >> np.uint64(64 - _HASH_BITS)).astype(np.uint32)
+        before = joined if size == 2 else before & _ahead(before, 1)
+        if size in frequent:
+            before = before & ((frequent[size][slots >> 3] >> (slots & 7) & 1) > 0)
+        yield size, slots, before
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, joined, pairs in _by_language(batches):
-            slots, counts = np.unique(pairs[joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts.astype(np.int32))], names=["slot", "n"])
 
-    frequent = docs.mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bits = frequent.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
-    words = np.zeros(1 << (_PAIR_BITS - 6), np.int64)
-    words[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
-    return words.view(np.uint8)
+def _frequent_runs(docs: DataFrame, sizes: range, least: int, known: Broadcast | None) -> np.ndarray:
+    """A bit for each hash of runs of words: whether runs of that hash occur ``least`` times or more.
+
+    The bits take 32 MB, whatever the corpus holds. Hashes are dealt out by their upper bits, two bytes for each run.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, hashes, joined in _by_language(batches):
+            runs = _runs(hashes, joined, sizes[-1], known.value if known else {})
+            slots = np.sort(np.concatenate([slots[possible] for size, slots, possible in runs if size in sizes]))
+            blocks, starts = np.unique(slots >> _LOW_BITS, return_index=True)
+            offsets = pa.py_buffer((2 * np.append(starts, len(slots))).astype(np.int32))
+            lows = pa.Array.from_buffers(pa.binary(), len(blocks), [None, offsets, pa.py_buffer(slots.astype("<u2"))])
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), lows], names=["block", "lows"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(1 << _LOW_BITS, np.int64)
+
+        def closed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()])], names=["block", "bits"])
+
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+            for begin, end in zip(edges, edges[1:]):
+                if end > begin:
+                    if blocks[begin] != current and current is not None:
+                        yield closed()
+                        counts[:] = 0
+                    current = int(blocks[begin])
+                    lows = b"".join(batch.column("lows").slice(begin, end - begin).to_pylist())
+                    counts += np.bincount(np.frombuffer(lows, "<u2"), minlength=len(counts))
+        if current is not None:
+            yield closed()
+
+    dealt = docs.mapInArrow(deal, "block int, lows binary").repartition("block").sortWithinPartitions("block")
+    found = dealt.mapInArrow(count, "block int, bits binary").toArrow()  # 8 KB for each of 4096 blocks
+    bits = np.zeros((1 << (_HASH_BITS - _LOW_BITS), 1 << (_LOW_BITS - 3)), np.uint8)
+    for block, row in zip(found.column("block").to_pylist(), found.column("bits").to_pylist()):
+        bits[block] = np.frombuffer(row, np.uint8)
+    return bits.ravel()
 
 
 def window_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, the columns ``w1`` to ``w<longest>`` (null where padded) and ``n``, how often that window occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least))
+    context = docs.sparkSession.sparkContext
+    frequent = {2: _frequent_runs(docs, range(2, 3), least, None)}
+    if longest > 2:
+        frequent |= dict.fromkeys(range(3, longest + 1), _frequent_runs(docs, range(3, longest + 1), least, context.broadcast(frequent)))
+    shared = context.broadcast(frequent)
     names = [f"w{i + 1}" for i in range(longest)]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, codes, words, joined, pairs in _by_language(batches):
-            goes_on = joined & ((shared.value[pairs >> 3] >> (pairs & 7) & 1) > 0)
-            alone = np.bincount(codes[~goes_on], minlength=len(words))
-            columns, counts = [np.flatnonzero(alone), *[np.full(np.count_nonzero(alone), -1)] * (longest - 1)], alone[alone > 0]
-            at, number = np.flatnonzero(goes_on), None
-            lead, alive = [codes[at].astype(np.int64)], np.ones(len(at), bool)
-            for step in range(1, longest):
-                alive = alive & goes_on[np.minimum(at + step - 1, len(codes) - 1)]
-                lead.append(np.where(alive, codes[np.minimum(at + step, len(codes) - 1)], -1))
-            for column in lead:  # numbers the distinct windows, one column after the other
-                combined = column + 1 if number is None else number * (len(words) + 1) + column + 1
-                _, first, number = np.unique(combined, return_index=True, return_inverse=True)
-            if len(at):
-                columns = [np.concatenate([a, b[first]]) for a, b in zip(columns, lead)]
-                counts = np.concatenate([counts, np.bincount(number)])
-            strings = [words.take(pa.array(column, mask=column < 0)).cast(pa.string()) for column in columns]
+        for lang, codes, words, hashes, joined in _by_language(batches):
+            lead, number = [codes.astype(np.int64)], codes.astype(np.int64)
+            for size, _, possible in _runs(hashes, joined, longest, shared.value):
+                lead.append(np.where(possible, _ahead(lead[0], size - 1), -1))
+                at = np.flatnonzero(possible)  # all others are as they were one word before
+                number = number * 2
+                _, wider = np.unique(number[at] * (len(words) + 1) + lead[-1][at], return_inverse=True)
+                number[at] = 2 * wider + 1
+            _, first, counts = np.unique(number, return_index=True, return_counts=True)
+            strings = [words.take(pa.array(column[first], mask=column[first] < 0)).cast(pa.string()) for column in lead]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *strings, pa.array(counts, pa.int64())], names=["lang", *names, "n"])
 
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
