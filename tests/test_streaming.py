@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+from conftest import assert_same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from weekscope.operators import carts, marts
 from weekscope.operators import events as ev
-from weekscope.operators import marts
 from weekscope.operators import profiling as pr
 from weekscope.operators import sessions as se
 from weekscope.sources.readers import scan_events
+from weekscope.sources.schemas import GA_EVENTS
 from weekscope.streaming import jobs
 
 
@@ -80,3 +82,42 @@ def test_rows_of_any_age_are_counted(spark, sf_dir):
         shifted(days).coalesce(1).write.mode("append").parquet(landing)
         result = jobs.daily_revenue(spark, landing, table, checkpoint)
     assert sorted(result.collect()) == sorted(pr.daily_revenue(spark.read.parquet(landing)).collect())
+
+
+def test_abandoned_carts_match_sql_however_events_arrive(spark, duck, sf_dir, tmp_path):
+    parts = _arrive(spark, sf_dir, str(tmp_path / "src"), 3)
+    landing, store = str(tmp_path / "landing"), (str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    for arrived in (parts[2:], parts):  # the last events come first, so carts and orders of earlier days are late
+        _stage(arrived, landing, 3)
+        found = jobs.abandoned_carts(spark, landing, *store, files_per_batch=1)
+    assert found.count() > 0
+    assert_same_rows(found, carts.ABANDONED_CARTS_SQL, duck)
+
+
+def test_orders_and_late_additions_change_carts(spark, tmp_path):
+    hour = carts.HOUR
+
+    def event(user, name, hours, item=None, visit=1, micros=0):
+        session = {"key": "ga_session_id", "value": {"int_value": visit}}
+        return {"event_date": "20250901", "event_name": name, "event_timestamp": 10**6 * hour + hours * hour + micros, "user_pseudo_id": user,
+                "event_params": [session] if visit else [], "items": [{"item_id": item}]}
+
+    folder = str(tmp_path / "events")
+
+    def run(*events):
+        spark.createDataFrame(list(events), GA_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+        return {r.session_key: r.item_ids for r in jobs.abandoned_carts(spark, folder, str(tmp_path / "table"), str(tmp_path / "checkpoint")).collect()}
+
+    first = [event("left", "add_to_cart", 0, "b"), event("left", "add_to_cart", 0, "b"), event("left", "add_to_cart", 1, "a"), event("left", "add_to_cart", 1),
+             event("ordered", "add_to_cart", 0, "a"), event("ordered", "purchase", 24, visit=None), event("too late", "add_to_cart", 0), event("too late", "purchase", 24, micros=1),
+             event("before", "add_to_cart", 3, "a"), event("before", "purchase", 3, micros=-1), event(None, "add_to_cart", 0, "a"), event("no visit", "add_to_cart", 0, "a", visit=None)]
+    assert run(*first) == {"too late-1": []}
+    assert run(event("any", "page_view", 25)) == {"too late-1": [], "left-1": ["a", "b"]}
+    assert run(event("any", "page_view", 27), event("left", "purchase", 2), event("too late", "add_to_cart", 0, "z")) == {"too late-1": ["z"], "before-1": ["a"]}
+
+
+def test_a_folder_without_files_gives_empty_tables(spark, tmp_path):
+    folder = tmp_path / "events"
+    folder.mkdir()
+    for job in (jobs.daily_revenue, jobs.product_daily, jobs.visits, jobs.abandoned_carts):
+        assert job(spark, str(folder), str(tmp_path / job.__name__), str(tmp_path / f"{job.__name__}-checkpoint")).count() == 0

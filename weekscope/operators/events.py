@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekscope.functions.params import param, session_param_columns
@@ -40,9 +40,9 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def session_key(user: str = "user_pseudo_id", session_id: str = "ga_session_id"):
+def session_key(user: str = "user_pseudo_id", session_id: str | Column = "ga_session_id"):
     """``user-session`` key; NULL when either part is NULL."""
-    return F.concat(F.col(user), F.lit("-"), F.col(session_id).cast("string"))
+    return F.concat(F.col(user), F.lit("-"), (F.col(session_id) if isinstance(session_id, str) else session_id).cast("string"))
 
 
 def fct_transactions(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rows may arrive in any order and however late. Appending jobs (landing the raw rows, the order fact table) use the
 file sink, whose commit log makes every micro-batch land exactly once across restarts. Aggregating jobs (daily
-revenue, product funnel, visits) store each micro-batch's mergeable partial aggregates in a folder of their own, and
+revenue, product funnel, visits, abandoned carts) store each micro-batch's mergeable partial aggregates in a folder of their own, and
 reading the table merges them. No state is kept between batches, so no row is ever too late. Once many batches have
 gathered, their merged partials are stored as one. Progress lies in the checkpoint folder, so a restarted job
 continues where it stopped; a batch that is repeated then counts once.
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekscope.functions.numeric import MONEY_SUM_TYPE
+from weekscope.operators import carts, marts
 from weekscope.operators import events as ev
-from weekscope.operators import marts
 from weekscope.operators import sessions as se
 from weekscope.sources.readers import table_path
 from weekscope.sources.schemas import GA_EVENTS
@@ -98,6 +98,8 @@ def _maintain(stream: DataFrame, partials: Partials, merge: Partials, table: str
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store))
     parts = _partial_folders(spark, table)
+    if not parts:
+        return merge(partials(spark.createDataFrame([], GA_EVENTS)))
     merged = merge(spark.read.parquet(*(folder for _, folder in parts)))
     if len(parts) > COMPACT_AFTER:
         folder = os.path.join(table, f"{parts[-1][0]:012d}-merged-{uuid.uuid4().hex[:8]}")
@@ -147,6 +149,15 @@ def visits(spark: SparkSession, source: str, table: str, checkpoint: str, files_
     return se.finish_visits(_maintain(event_stream(spark, source, files_per_batch), partials, merge, table, checkpoint))
 
 
+def abandoned_carts(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None, wait_hours: int = 24) -> DataFrame:
+    """Carts left without an order for ``wait_hours``, so that visitors can be reminded.
+
+    A late order withdraws a cart and a late addition changes it. Open carts are part of the stored table.
+    """
+    stream = event_stream(spark, source, files_per_batch)
+    return carts.abandoned_carts(_maintain(stream, carts.cart_partials, carts.merge_cart_partials, table, checkpoint), wait_hours)
+
+
 def run_stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = stream_paths(spark, data_dir, "ingest_events")
     return ingest_events(spark, table_path(data_dir, "ga_events"), out, ck)
@@ -172,3 +183,8 @@ def run_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = stream_paths(spark, data_dir, "sessions")
     return visits(spark, table_path(data_dir, "ga_events"), out, ck).select(
         "session_key", "user_pseudo_id", "session_date", "events", "transactions", "revenue", "source")
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = stream_paths(spark, data_dir, "abandoned_carts")
+    return abandoned_carts(spark, table_path(data_dir, "ga_events"), out, ck)
