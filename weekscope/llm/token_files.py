@@ -78,31 +78,21 @@ class ShardReader:
     """Reads ids of one shard from any position."""
 
     def __init__(self, first_symbol: int, pairs: bytes, expansions: bytes, symbols: bytes):
-        self._first = first_symbol
-        self._pairs = np.frombuffer(pairs, "<u4").reshape(-1, 2)
-        self._lengths = np.frombuffer(expansions, "<u4")
+        ids = np.arange(first_symbol, dtype="<u4").tobytes()
+        # What each symbol stands for. Both halves of a pair are older than its symbol.
+        self._ids = [ids[i : i + 4] for i in range(0, len(ids), 4)]
+        for left, right in np.frombuffer(pairs, "<u4").reshape(-1, 2).tolist():
+            self._ids.append(self._ids[left] + self._ids[right])
         self._symbols = np.frombuffer(symbols, "<u4")
-        self._ends = np.cumsum(self._length_of(self._symbols))
-
-    def _length_of(self, symbols: np.ndarray) -> np.ndarray:
-        lengths = np.ones(len(symbols), np.int64)
-        new = symbols >= self._first
-        lengths[new] = self._lengths[symbols[new] - self._first]
-        return lengths
+        lengths = np.append(np.ones(first_symbol, np.uint32), np.frombuffer(expansions, "<u4"))
+        self._ends = np.cumsum(lengths[self._symbols], dtype=np.int64)
 
     def read(self, start: int, length: int) -> np.ndarray:
         """``length`` ids from ``start`` on."""
         first, last = np.searchsorted(self._ends, [start, start + length - 1], side="right")
-        symbols = self._symbols[first : last + 1]
         skipped = start - (int(self._ends[first - 1]) if first else 0)
-        while (new := symbols >= self._first).any():
-            places = np.cumsum(1 + new) - 1 - new  # where each symbol's first half goes
-            wider = np.empty(len(symbols) + int(new.sum()), np.uint32)
-            wider[places] = symbols
-            halves = self._pairs[symbols[new] - self._first]
-            wider[places[new]], wider[places[new] + 1] = halves[:, 0], halves[:, 1]
-            symbols = wider
-        return symbols[skipped : skipped + length]
+        ids = b"".join(map(self._ids.__getitem__, self._symbols[first : last + 1].tolist()))
+        return np.frombuffer(ids, "<u4")[skipped : skipped + length]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 20) -> None:
@@ -159,7 +149,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 reader = ShardReader(row["first_symbol"], row["pairs"], row["expansions"], row["symbols"])
                 sizes = np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
-                ids = reader.read(0, int(ends[-1])).astype("<u4").tobytes()
+                ids = reader.read(0, int(ends[-1])).tobytes()
                 texts = [ids[4 * a : 4 * b] for a, b in zip(ends - sizes, ends)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - sizes), pa.array(texts, pa.binary())], names=["doc_id", "start", "ids"]
