@@ -73,6 +73,14 @@ def test_streams_survive_restart_and_match_batch(spark, sf_dir):
     assert result["visits"].exceptAll(visits).count() == 0 and visits.exceptAll(result["visits"]).count() == 0
 
 
+def test_a_large_file_of_one_day_is_landed_by_several_tasks(spark, sf_dir, tmp_path):
+    events = scan_events(spark, sf_dir).withColumn("event_date", F.lit("20250901"))
+    events.coalesce(1).write.parquet(str(tmp_path / "arrived"))
+    landed = jobs.ingest_events(spark, str(tmp_path / "arrived"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert len(landed.inputFiles()) > 1
+    assert landed.exceptAll(events).count() == 0 and landed.count() == events.count()
+
+
 def test_rows_of_any_age_are_counted(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="late-")
     landing, table, checkpoint = (os.path.join(root, x) for x in ("landing", "table", "checkpoint"))

@@ -58,9 +58,18 @@ def _run(writer, wait: bool = True):
     return query
 
 
+def spread_by_date(events: DataFrame) -> DataFrame:
+    """Deals out rows so that each task gets few dates and a bounded share of the rows, however large the files are.
+
+    A task sorts its rows by date before it writes them, so its memory grows with its share.
+    """
+    share = F.pmod(F.xxhash64("user_pseudo_id", "event_timestamp"), F.lit(8))
+    return events.withColumn("_share", share).hint("rebalance", 200, F.col("event_date"), F.col("_share")).drop("_share")
+
+
 def ingest_events(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Lands every arriving row once, unchanged, in a table partitioned by ``event_date``."""
-    stream = event_stream(spark, source, files_per_batch)
+    stream = spread_by_date(event_stream(spark, source, files_per_batch))
     _run(stream.writeStream.format("parquet").partitionBy("event_date").option("checkpointLocation", checkpoint).option("path", out))
     return spark.read.schema(GA_EVENTS).parquet(out)
 
